@@ -54,7 +54,7 @@ def flatten_cube_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_cube_records(spark: SparkSession, base: str) -> DataFrame:
     """Every raw cube record typed: territory id split, dimensions, value."""
-    return cube.parse_cube_records(read(spark, base, "cube_records")).drop("dimensions")
+    return cube.parse_cube_records(read(spark, base, "cube_records")).drop("dimensions", "geo")
 
 
 def upsert_cube_records(spark: SparkSession, base: str) -> DataFrame:
