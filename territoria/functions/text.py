@@ -54,12 +54,12 @@ def sanitize_name(col: Column | str, max_len: int = 63) -> Column:
     lowercases and keeps the first ``max_len`` characters. An empty result is
     returned as ``''`` so callers can drop the column.
     """
-    c = fold_accents(col)
-    c = F.regexp_replace(c, r"[^\x00-\x7F]", "")
-    c = F.regexp_replace(c, " ", "_")
+    # one chain with no branch, so the cleaning appears once in the plan;
+    # removing every non-word character also removes what folding left non-ASCII
+    c = F.replace(fold_accents(col), F.lit(" "), F.lit("_"))
     c = F.regexp_replace(c, r"[^A-Za-z0-9_]", "")
     c = F.regexp_replace(c, r"^_+|_+$", "")
-    c = F.when(c == "", F.lit("")).when(c.rlike("^[A-Za-z]"), c).otherwise(F.concat(F.lit("col_"), c))
+    c = F.regexp_replace(c, r"^(?=[^A-Za-z])", "col_")
     return F.substring(F.lower(c), 1, max_len)
 
 

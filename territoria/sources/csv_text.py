@@ -48,24 +48,33 @@ def _quote_aware(sep: str) -> str:
 
 def split_fields(line: Column, sep: str) -> Column:
     """Split a CSV line into fields; double quotes protect separators, a quoted
-    field loses its quotes and ``""`` becomes ``"``. Empty fields stay ``''``."""
+    field loses its quotes and ``""`` becomes ``"``. Empty fields stay ``''``.
+    Lines without a quote take a plain split."""
+    plain = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
     raw = F.split(line, _quote_aware(sep), -1)
 
     def unquote(x: Column) -> Column:
-        quoted = x.rlike('^".*"$') & (F.length(x) >= 2)
+        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
         inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
         return F.when(quoted, inner).otherwise(x)
 
-    return F.transform(raw, unquote)
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, plain, -1))
 
 
 def clean_header(fields: Column) -> Column:
     """Sanitised header names aligned with field positions; a name that cleans to
-    nothing, or repeats an earlier name, is NULL (its column is dropped)."""
+    nothing, or repeats an earlier name, is NULL (its column is dropped).
+
+    The names are folded left to right, so each cleaned name is computed once."""
     names = F.transform(fields, lambda x: sanitize_name(x))
-    return F.transform(
+    empty = F.array().cast("array<string>")
+    return F.aggregate(
         names,
-        lambda x, i: F.when((x == "") | (F.array_position(names, x) < i + 1), F.lit(None).cast("string")).otherwise(x),
+        empty,
+        lambda acc, x: F.concat(
+            acc,
+            F.array(F.when((x == "") | F.coalesce(F.array_contains(acc, x), F.lit(False)), F.lit(None).cast("string")).otherwise(x)),
+        ),
     )
 
 
