@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territoria.operators.setops import stack_levels
 from territoria.plans.tables import read
+from territoria.session import shared_dir
 from territoria.sources import csv_text, cube, json_pages, landing
 
 
-def land_raw_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Every successfully fetched raw page once (latest successful fetch wins)."""
-    return landing.raw_pages(read(spark, base, "landing_pages"))
+def _run_folder(spark: SparkSession, base: str, *parts: str) -> str:
+    """Folder under the session's shared folder for outputs built from ``base``."""
+    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+    return shared_dir(spark, *parts, tag)
+
+
+def land_raw_pages(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every successfully fetched raw page once (latest successful fetch wins),
+    written as Parquet folders ``domain=/source=`` and read back from there.
+
+    Only the (domain, source) folders present in this load are replaced, so a
+    load of one source leaves the other sources' pages in place.
+    """
+    out = path or _run_folder(spark, base, "landing")
+    landing.write_landing(landing.raw_pages(read(spark, base, "landing_pages")), out)
+    return spark.read.schema(landing.RAW_PAGE_SCHEMA).parquet(out).select(*landing.RAW_PAGE_COLUMNS)
 
 
 def load_json_records(spark: SparkSession, base: str) -> DataFrame:
@@ -32,9 +48,17 @@ def summarize_run(spark: SparkSession, base: str) -> DataFrame:
     return landing.summarize_runs(read(spark, base, "landing_pages"))
 
 
-def load_csv_files(spark: SparkSession, base: str) -> DataFrame:
-    """Every data cell of the landed CSV files under sanitised header names."""
-    return csv_text.cells(read(spark, base, "csv_lines"))
+def load_csv_files(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every data cell of the landed CSV files under sanitised header names.
+
+    Each source is also written as its own all-text bronze table (one column
+    per header name, with the file name, load time and line number) under
+    ``path`` (by default the session's shared folder).
+    """
+    lines = read(spark, base, "csv_lines")
+    out = path or _run_folder(spark, base, "bronze_csv")
+    csv_text.write_bronze_tables(lines, out)
+    return csv_text.cells(lines)
 
 
 def profile_csv_files(spark: SparkSession, base: str) -> DataFrame:
@@ -66,6 +90,14 @@ def upsert_cube_records(spark: SparkSession, base: str) -> DataFrame:
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 
+def build_all_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Whole run into a folder under the session's shared folder: bronze loads,
+    every indicator table, then the checks; one summary row per table and check."""
+    from territoria.plans.build import build_all
+
+    return build_all(spark, base, _run_folder(spark, base, "build"))
+
+
 def build_source_freshness(pages: DataFrame, lines: DataFrame, records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_age_days: int = 365) -> DataFrame:
     """Sources whose latest load is older than ``as_of`` minus ``max_age_days``."""
     loads = stack_levels(

@@ -128,6 +128,37 @@ def file_columns(lines: DataFrame, source: str, layout: CsvLayout | None = None)
     return [r["name"] for r in rows]
 
 
+def source_columns(lines: DataFrame, sources: list[str]) -> dict[str, list[str]]:
+    """Distinct sanitised header names of each source's files, in first-seen
+    order, from one small job per file layout over header lines only."""
+    groups: dict[CsvLayout, list[str]] = {}
+    for src in sources:
+        groups.setdefault(layout_for(src), []).append(src)
+    out: dict[str, list[str]] = {src: [] for src in sources}
+    for lay, group in groups.items():
+        hdr = lines.filter(F.col("source").isin(group) & (F.col("line_no") == lay.header_line)).select(
+            "source", F.posexplode(clean_header(split_fields(F.col("line"), lay.sep))).alias("pos", "name")
+        ).filter(F.col("name").isNotNull())
+        for r in hdr.groupBy("source", "name").agg(F.min("pos").alias("pos")).orderBy("source", "pos", "name").collect():
+            out[r["source"]].append(r["name"])
+    return out
+
+
+def write_bronze_tables(lines: DataFrame, path: str, sources: list[str] | None = None) -> list[str]:
+    """Write each source's files as one all-text table ``{path}/{source}``.
+
+    Columns are the sanitised header names found in the source's files (a file
+    without a column gives NULLs there), after ``file_name``, ``loaded_at`` and
+    ``line_no``. Each table is replaced as a whole. Returns the sources written.
+    """
+    srcs = sources or sorted(r[0] for r in lines.select("source").distinct().collect())
+    names = source_columns(lines, srcs)
+    for src in srcs:
+        rows = read_csv_source(lines, src, names[src])
+        rows.drop("source").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{src}")
+    return srcs
+
+
 def cells(lines: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """Every data cell of every landed file: ``source, file_name, line_no, column,
     value``, each source framed by :func:`layout_for`."""

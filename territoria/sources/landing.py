@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from territoria.operators.windows import best_per_key
 
 
+# Columns of a landed raw page, in order, and their types when read back from
+# the partitioned folders (partition values are read as text, never inferred).
+RAW_PAGE_COLUMNS = ["domain", "source", "run_id", "page", "page_id", "fetched_at", "content"]
+RAW_PAGE_SCHEMA = "run_id bigint, page int, page_id bigint, fetched_at timestamp_ntz, content string, domain string, source string"
+
+
 def raw_pages(pages: DataFrame) -> DataFrame:
     """One row per (source, run, page) fetched successfully with content.
 
@@ -19,14 +25,18 @@ def raw_pages(pages: DataFrame) -> DataFrame:
     return best.select("domain", "source", "run_id", "page", "page_id", "fetched_at", "content")
 
 
-def write_landing(pages: DataFrame, path: str) -> None:
+def write_landing(pages: DataFrame, path: str, spread: int = 32) -> None:
     """Write pages as Parquet folders ``domain=/source=``.
 
-    Dynamic partition overwrite replaces only the (domain, source) folders
-    present in ``pages``; other sources' folders stay as they are.
+    Rows are spread over ``spread`` hash buckets of ``page_id`` within each
+    source, so a source holding most pages is written by many tasks while each
+    folder still gets a bounded number of files. Dynamic partition overwrite
+    replaces only the (domain, source) folders present in ``pages``; other
+    sources' folders stay as they are.
     """
+    bucket = F.pmod(F.xxhash64("page_id"), F.lit(spread))
     (
-        pages.repartition("domain", "source")
+        pages.repartition("domain", "source", bucket)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("domain", "source")
