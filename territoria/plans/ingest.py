@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from territoria.operators.setops import stack_levels
 from territoria.plans.tables import read
 from territoria.session import shared_dir
-from territoria.sources import csv_text, cube, json_pages, landing
+from territoria.sources import archives, csv_text, cube, json_pages, landing
 
 
 def _run_folder(spark: SparkSession, base: str, *parts: str) -> str:
@@ -90,6 +90,25 @@ def upsert_cube_records(spark: SparkSession, base: str) -> DataFrame:
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 
+def load_archives(files: DataFrame, out_dir: str, sep: str = ";") -> DataFrame:
+    """Unpack ZIP archives (rows of the ``binaryFile`` source) and load each
+    ``sep``-separated CSV member as its own all-text table under ``out_dir``.
+
+    Returns the members' cells: ``table, archive, member, line_no, column,
+    value``. Non-CSV members and directories are skipped.
+    """
+    cells = archives.zipped_csv_cells(archives.archive_lines(files, ("csv",)), sep)
+    archives.write_member_tables(cells, out_dir)
+    return cells
+
+
+def load_workbooks(files: DataFrame, sheets: list[str] | None = None, header: int = 0, skipfooter: int = 0) -> DataFrame:
+    """Cells of the named sheets of workbooks, alone or inside ZIP archives,
+    framed by a header row offset (from 0) and a footer row count:
+    ``workbook, sheet, row_no, column, value``."""
+    return archives.sheet_table(archives.read_workbook_cells(files, sheets), header, skipfooter)
+
+
 def build_all_indicators(spark: SparkSession, base: str) -> DataFrame:
     """Whole run into a folder under the session's shared folder: bronze loads,
     every indicator table, then the checks; one summary row per table and check."""
