@@ -1,0 +1,227 @@
+"""Remote sources fetched inside Spark tasks.
+
+Requests are rows; fetching runs in ``mapInPandas`` with a stock URL client,
+and every outcome, failures included, comes back as a row, so one failing
+source never stops the others. Three access patterns are covered:
+
+- :func:`fetch_pages`: one page per request, up to ``attempts`` tries;
+- :func:`follow_links`: chains of pages linked by a "next" URL inside each
+  page, one chain per request, throttled per source;
+- :func:`read_offset_pages`: offset paging, where a first page announces the
+  total count and Spark then plans contiguous ``(offset, limit)`` ranges and
+  fetches them across tasks.
+
+A chain is sequential by nature, so it runs in one task; chains are spread
+over tasks by a hash of their start URL. Spark may rerun a task, so fetched
+pages should be landed once (see ``landing.write_landing``) and loads should
+work from that copy.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from territoria.session import shared_dir
+
+PAGE_SCHEMA = (
+    "source string, request_url string, page int, url string, attempts int, success boolean, "
+    "http_status int, is_last boolean, content string, error string, fetched_at timestamp_ntz"
+)
+
+
+def with_params(url: str, params: dict | None, first_page: bool = False) -> str:
+    """``url`` with query parameters added, booleans written in lower case.
+
+    Parameters (and ``page=1`` for the first page of a chain) are added only when
+    the URL has no query string of its own.
+    """
+    if urllib.parse.urlsplit(url).query:
+        return url
+    items = {k: (str(v).lower() if isinstance(v, bool) or str(v) in ("True", "False") else v) for k, v in (params or {}).items() if v is not None}
+    if first_page:
+        items.setdefault("page", 1)
+    return url + ("?" + urllib.parse.urlencode(items) if items else "")
+
+
+def get(url: str, attempts: int = 3, timeout: float = 1200.0, backoff: float = 0.0) -> tuple[int, bool, int | None, str | None, str | None]:
+    """Fetch ``url`` with up to ``attempts`` tries.
+
+    Returns ``(tries, success, http_status, text, error)``; a non-2xx status or
+    a transport error counts as a failed try.
+    """
+    error = None
+    status = None
+    for i in range(1, attempts + 1):
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                status = getattr(resp, "status", None) or 200
+                body = resp.read().decode("utf-8", errors="replace")
+                if 200 <= status < 300:
+                    return i, True, status, body, None
+                error = f"HTTP {status}"
+        except urllib.error.HTTPError as exc:
+            status, error = exc.code, f"HTTP {exc.code}"
+        except Exception as exc:  # transport errors become failure rows
+            status, error = None, f"{type(exc).__name__}: {exc}"
+        if backoff and i < attempts:
+            time.sleep(backoff * i)
+    return attempts, False, status, None, error
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _row(source, request_url, page, url, tries, ok, status, is_last, text, error) -> dict:
+    return {
+        "source": source, "request_url": request_url, "page": page, "url": url, "attempts": tries, "success": ok,
+        "http_status": status, "is_last": is_last, "content": text, "error": error, "fetched_at": _now(),
+    }
+
+
+def _spread(requests: DataFrame, key: str) -> DataFrame:
+    return requests.repartition(F.xxhash64(key))
+
+
+def fetch_pages(requests: DataFrame, attempts: int = 3, timeout: float = 1200.0) -> DataFrame:
+    """One page per request row (``source, url`` and optional ``params``
+    map<string,string>); one output row per request, failures kept."""
+    has_params = "params" in requests.columns
+    cols = ["source", "url"] + (["params"] if has_params else [])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for rec in batch.to_dict("records"):
+                params = dict(rec["params"]) if has_params and rec.get("params") is not None else None
+                url = with_params(rec["url"], params)
+                tries, ok, status, text, error = get(url, attempts, timeout)
+                rows.append(_row(rec["source"], rec["url"], 1, url, tries, ok, status, True if ok else None, text, error))
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in PAGE_SCHEMA.split(", ")])
+
+    return _spread(requests.select(*cols), "url").mapInPandas(run, PAGE_SCHEMA)
+
+
+def json_path(doc, path: str | None):
+    """Value at a dotted path of a parsed JSON document, or None."""
+    if not path:
+        return None
+    cur = doc
+    for part in path.split("."):
+        if not isinstance(cur, dict) or part not in cur:
+            return None
+        cur = cur[part]
+    return cur
+
+
+def follow_links(
+    requests: DataFrame,
+    next_path: str = "paging.next",
+    last_path: str | None = "paging.isLast",
+    attempts: int = 3,
+    timeout: float = 1200.0,
+    max_pages: int | None = None,
+) -> DataFrame:
+    """Every page of each link chain: request rows carry ``source, url`` and
+    optionally ``params`` (map) and ``throttle`` (requests per minute).
+
+    A chain stops at a page whose last flag is true; without a flag, it stops
+    when no next link is left. Between pages the task waits ``60 / throttle``
+    seconds. A page that still fails after ``attempts`` tries ends its chain
+    with a failure row. ``max_pages`` is a safety stop for a chain whose links
+    loop; chains are not capped otherwise.
+    """
+    extra = [c for c in ("params", "throttle") if c in requests.columns]
+    cols = [f.split()[0] for f in PAGE_SCHEMA.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rec in batch.to_dict("records"):
+                params = dict(rec["params"]) if rec.get("params") is not None else None
+                throttle = rec.get("throttle")
+                wait = 60.0 / throttle if throttle else 0.0
+                url, page, seen = with_params(rec["url"], params, first_page=True), 1, set()
+                while url and url not in seen and (max_pages is None or page <= max_pages):
+                    seen.add(url)
+                    if page > 1 and wait:
+                        time.sleep(wait)
+                    tries, ok, status, text, error = get(url, attempts, timeout)
+                    nxt, last = None, None
+                    if ok:
+                        try:
+                            doc = json.loads(text)
+                            nxt = json_path(doc, next_path)
+                            flag = json_path(doc, last_path)
+                            last = bool(flag) if flag is not None else not nxt
+                        except ValueError as exc:
+                            ok, error = False, f"not JSON: {exc}"
+                    # each page leaves the task as soon as it is read
+                    yield pd.DataFrame([_row(rec["source"], rec["url"], page, url, tries, ok, status, last, text, error)], columns=cols)
+                    if not ok or last:
+                        break
+                    url, page = nxt, page + 1
+
+    return _spread(requests.select("source", "url", *extra), "url").mapInPandas(run, PAGE_SCHEMA)
+
+
+def offset_url(url: str, offset: int, limit: int) -> str:
+    sep = "&" if urllib.parse.urlsplit(url).query else "?"
+    return f"{url}{sep}offset={offset}&limit={limit}"
+
+
+def read_offset_pages(
+    requests: DataFrame,
+    page_size: int,
+    count_path: str = "total_count",
+    attempts: int = 3,
+    timeout: float = 1200.0,
+) -> DataFrame:
+    """Offset-paged sources read in contiguous ranges.
+
+    A first request per source (offset 0) reads the announced total count; its
+    pages are checkpointed to the shared folder, so they are fetched once even
+    though both the planning and the output read them. Spark then plans one
+    ``(offset, limit)`` range per further page with ``sequence`` and spreads the
+    range requests over tasks. Ranges are contiguous and cover ``[0, total)``.
+    """
+    shared_dir(requests.sparkSession)
+    cols = [f.split()[0] for f in PAGE_SCHEMA.split(", ")]
+    base = requests.select("source", F.col("url").alias("base_url"))
+
+    def paged(offset: Column) -> Column:
+        joiner = F.when(F.col("base_url").contains("?"), F.lit("&")).otherwise(F.lit("?"))
+        return F.concat("base_url", joiner, F.lit("offset="), offset.cast("string"), F.lit(f"&limit={page_size}"))
+
+    first_urls = base.select("source", "base_url", paged(F.lit(0)).alias("url"))
+    first = fetch_pages(first_urls.select("source", "url"), attempts, timeout).join(
+        first_urls.select("source", F.col("url").alias("request_url"), "base_url"), ["source", "request_url"]
+    )
+    total = F.get_json_object(F.col("content"), f"$.{count_path}").try_cast("bigint")
+    first = first.withColumn("_total", F.when(F.col("success"), total)).checkpoint()
+
+    step = F.lit(page_size).cast("bigint")
+    ranges = first.filter(F.col("_total") > page_size).select(
+        "source", "base_url", "_total", F.explode(F.sequence(step, F.col("_total") - 1, step)).alias("offset")
+    )
+    more = ranges.select(
+        "source",
+        paged(F.col("offset")).alias("url"),
+        (F.col("offset") / page_size + 1).cast("int").alias("_page"),
+        (F.col("offset") + page_size >= F.col("_total")).alias("_last"),
+    )
+    rest = fetch_pages(more.select("source", "url"), attempts, timeout).join(
+        more.select("source", F.col("url").alias("request_url"), "_page", "_last"), ["source", "request_url"]
+    )
+    rest = rest.withColumn("page", F.col("_page")).withColumn("is_last", F.when(F.col("success"), F.col("_last")))
+    first = first.withColumn("is_last", F.when(F.col("success"), F.coalesce(F.col("_total") <= page_size, F.lit(True))))
+    return first.select(*cols).unionByName(rest.select(*cols))
