@@ -56,9 +56,10 @@ def spread_to_members(facts: DataFrame, members: DataFrame, on: list[str]) -> Da
 def densify(entities: DataFrame, periods: DataFrame, facts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Every (entity, period) pair, with absent measures read as 0.
 
-    ``periods`` must be small (a handful of years); it is the broadcast side.
+    ``periods`` is expected to be small (a handful of years); it is broadcast
+    only once its row count is checked.
     """
-    grid = entities.crossJoin(F.broadcast(periods))
+    grid = entities.crossJoin(broadcast_if_small(periods, 10_000))
     out = grid.join(facts, keys, "left")
     return out.withColumns({m: F.coalesce(F.col(m), F.lit(0)) for m in measures})
 

@@ -33,6 +33,7 @@ def build_local_services(records: DataFrame, communes: DataFrame) -> DataFrame:
     per = pivot_max(cells, ["codgeo", "niveau", "time_period"], "_type", cats, "value")
 
     com = per.filter(F.col("niveau") == COMMUNE).join(latest, F.col("time_period") == F.col("_latest"), "inner").select("codgeo", *cats)
+    # ``latest`` is a global aggregate: exactly one row, attached to every commune
     base = current_communes(communes).select(F.col("code").alias("codgeo")).distinct().crossJoin(F.broadcast(latest))
     communes_out = base.join(com, "codgeo", "left").select(
         "codgeo", F.lit(COMMUNE).alias("niveau"), F.col("_latest").cast("int").alias("year"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cats]
