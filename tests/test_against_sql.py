@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from territoria.plans import checks, geography, housing, ingest, politics, population, services
+from territoria.plans import checks, employment, geography, housing, ingest, politics, population, services
 from territoria.plans.employment import build_commuter_volumes
 from territoria.plans.oracles import ORACLE_SQL
 from territoria.plans.tables import FEED_TABLES, REFERENCE_TABLES
@@ -40,6 +40,7 @@ QUERIES = {
     "households": population.households,
     "population_outside_tolerance": checks.population_outside_tolerance,
     "reception_capacity": services.reception_capacity,
+    "hiring_summary": employment.hiring_summary,
     "commuter_volumes": lambda spark, base: build_commuter_volumes(spark.read.parquet(os.path.join(base, "cube_records.parquet"))),
 }
 
