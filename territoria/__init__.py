@@ -17,3 +17,18 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's functions to Python workers by value, so tasks that
+    run them (archive, workbook and page readers) need no installed copy."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from territoria.functions.codes import CUBE_LEVELS, territory_key
-from territoria.sources.cube import current_cube
+from territoria.sources.cube import current_records, parse_cube_records
 
 
 def level_name():
@@ -19,11 +19,16 @@ def level_name():
 
 def cube_cells(records: DataFrame, source: str, levels=("COM", "DEP", "REG"), period: str | None = None) -> DataFrame:
     """Current records of one cube source at the given levels, with ``niveau`` and
-    ``codgeo`` (regions prefixed ``reg``). The source filter reaches the scan."""
-    cur = current_cube(records, source)
-    cur = cur.filter(F.col("level").isin(list(levels)))
+    ``codgeo`` (regions prefixed ``reg``). The source filter reaches the scan.
+
+    Level and period are parts of the record key, so they are filtered before
+    the latest load is chosen: the de-duplication shuffles only the cells kept.
+    """
+    parsed = parse_cube_records(records.filter(F.col("source") == source))
+    parsed = parsed.filter(F.col("level").isin(list(levels)))
     if period is not None:
-        cur = cur.filter(F.col("time_period") == period)
+        parsed = parsed.filter(F.col("time_period") == period)
+    cur = current_records(parsed)
     return cur.withColumn("niveau", level_name()).withColumn("codgeo", territory_key(F.col("niveau"), F.col("code")))
 
 

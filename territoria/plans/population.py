@@ -13,7 +13,7 @@ from territoria.operators.setops import stack_levels
 from territoria.plans.common import cube_cells, commune_reference
 from territoria.plans.tables import read
 from territoria.sources.csv_text import keep_latest_file, read_csv_source
-from territoria.sources.cube import current_cube, dim
+from territoria.sources.cube import dim
 from territoria.sources.json_pages import load_records
 
 HOUSEHOLD_YEAR = 2021
@@ -200,7 +200,7 @@ def build_grouping_profile(communes: DataFrame, records: DataFrame, pages: DataF
     Members are communes with a grouping and with population records; grouping
     totals are aggregated once per grouping and joined back.
     """
-    pop = current_cube(records, "population_totale").filter(F.col("level") == "COM")
+    pop = cube_cells(records, "population_totale", levels=("COM",))
     trunc = F.col("value").cast("bigint")
     per_commune = pop.groupBy(F.col("code").alias("codgeo")).agg(
         F.sum(F.when(dim("POPREF_MEASURE") == "PTOT", trunc)).alias("ptot_commune"),
