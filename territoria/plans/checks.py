@@ -151,18 +151,23 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_quality_suite(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Run the suite, write the report and each failing check's rows beside it.
+    """Run the suite, writing each check's rows once, then the report beside them.
 
-    Writes ``{out_dir}/report`` and ``{out_dir}/failures/{check}``; returns the
-    report read back from storage.
+    Writes ``{out_dir}/failures/{check}`` (an empty table when the check passes)
+    and ``{out_dir}/report``, whose counts are read from the stored rows, so no
+    check is computed twice. Returns the report read back from storage.
     """
-    report = quality_report(spark, base)
+    counts = None
+    for name, fn in QUALITY_SUITE.items():
+        path = os.path.join(out_dir, "failures", name)
+        fn(spark, base).write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows")).select(
+            F.lit(name).alias("check"), "failing_rows"
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    report = counts.withColumn("passed", F.col("failing_rows") == 0)
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
-    stored = spark.read.parquet(os.path.join(out_dir, "report"))
-    failing = [r["check"] for r in stored.filter(~F.col("passed")).select("check").collect()]
-    for name in failing:
-        QUALITY_SUITE[name](spark, base).write.mode("overwrite").parquet(os.path.join(out_dir, "failures", name))
-    return stored
+    return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
 def run_quality_suite(spark: SparkSession, base: str) -> DataFrame:
