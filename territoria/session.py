@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,18 +35,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Folder under the cluster's shared checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` is read from the session (its
-    root, so state kept there survives a new session). When it is unset and
-    Spark runs in local mode (one machine, as in tests), a fresh temporary
-    folder is made and set; on a cluster an unset folder is an error, because a
-    machine-local folder is not visible to other executors.
+    root, so state kept there survives a new session). It must be set, to a
+    folder every executor can reach; a machine-local folder would lose state
+    with its executor.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="territoria-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return os.path.join(base, *parts) if parts else base
