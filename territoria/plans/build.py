@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from territoria.plans import checks, education, employment, geography, housing, ingest, politics, population, services
 from territoria.plans.tables import read
+from territoria.session import run_jobs
 from territoria.sources import cube, json_pages
 
 # Indicator tables in build order: table name -> function of (spark, base).
@@ -79,12 +80,12 @@ def build_all(spark: SparkSession, base: str, out_dir: str, tables: list[str] |
     cube.upsert_into(spark, cube_dir, read(spark, base, "cube_records"))
     written.append(("bronze", "cube_current", None))
 
-    for name, fn in INDICATORS.items():
-        if tables is not None and name not in tables:
-            continue
-        path = os.path.join(out_dir, "gold", name)
-        fn(spark, base).write.mode("overwrite").parquet(path)
-        written.append(("gold", name, path))
+    def writer(fn, path: str):
+        return lambda: fn(spark, base).write.mode("overwrite").parquet(path)
+
+    gold = {name: os.path.join(out_dir, "gold", name) for name in INDICATORS if tables is None or name in tables}
+    run_jobs({name: writer(INDICATORS[name], path) for name, path in gold.items()})
+    written += [("gold", name, path) for name, path in gold.items()]
 
     report = checks.write_quality_suite(spark, base, os.path.join(out_dir, "quality"))
 

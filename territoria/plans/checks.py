@@ -18,7 +18,7 @@ from territoria.operators.setops import symmetric_difference
 from territoria.plans.geography import build_territory_hierarchy
 from territoria.plans.population import build_households, build_municipal_population
 from territoria.plans.tables import read
-from territoria.session import shared_dir
+from territoria.session import run_jobs, shared_dir
 from territoria.sources import cube
 from territoria.sources.csv_text import read_csv_source
 
@@ -157,10 +157,13 @@ def write_quality_suite(spark: SparkSession, base: str, out_dir: str) -> DataFra
     and ``{out_dir}/report``, whose counts are read from the stored rows, so no
     check is computed twice. Returns the report read back from storage.
     """
+    def writer(name: str, fn):
+        return lambda: fn(spark, base).write.mode("overwrite").parquet(os.path.join(out_dir, "failures", name))
+
+    run_jobs({name: writer(name, fn) for name, fn in QUALITY_SUITE.items()})
     counts = None
-    for name, fn in QUALITY_SUITE.items():
+    for name in QUALITY_SUITE:
         path = os.path.join(out_dir, "failures", name)
-        fn(spark, base).write.mode("overwrite").parquet(path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows")).select(
             F.lit(name).alias("check"), "failing_rows"
         )

@@ -46,3 +46,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return os.path.join(base, *parts) if parts else base
+
+
+def run_jobs(jobs: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions at the same time from a few driver threads.
+
+    ``jobs`` maps a name to a function of no arguments (typically a write).
+    Spark schedules the jobs' tasks side by side, so many small jobs keep the
+    executors busy instead of running one after another. Returns each job's
+    result by name; the first error is raised once all jobs have ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+    return {name: f.result() for name, f in futures.items()}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from territoria.functions.text import sanitize_name
+from territoria.session import run_jobs
 
 # Candidate separators for profiling, in order of preference on ties.
 SEPARATORS = [";", ",", "\t", "|"]
@@ -153,9 +154,12 @@ def write_bronze_tables(lines: DataFrame, path: str, sources: list[str] | None =
     """
     srcs = sources or sorted(r[0] for r in lines.select("source").distinct().collect())
     names = source_columns(lines, srcs)
-    for src in srcs:
+
+    def writer(src: str):
         rows = read_csv_source(lines, src, names[src])
-        rows.drop("source").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{src}")
+        return lambda: rows.drop("source").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{src}")
+
+    run_jobs({src: writer(src) for src in srcs})
     return srcs
 
 
