@@ -68,3 +68,27 @@ def nullify_invalid(col: Column | str, dtype) -> Column:
     if isinstance(dtype, MapType):
         return F.transform_values(c, lambda _k, x: nullify_invalid(x, dtype.valueType))
     return c
+
+
+def explode_records(df, variant: str, path: str = "$", keep: list[str] | None = None):
+    """One row per element of the array at ``path`` of a variant column
+    (``record`` column, variant); an empty or missing array gives no row."""
+    arr = F.try_variant_get(F.col(variant), path, "array<variant>")
+    return df.select(*(keep or []), F.explode(arr).alias("record"))
+
+
+def explode_first(df, col: str, n: int, out: str | None = None, keep: list[str] | None = None):
+    """One row for each non-NULL value among the first ``n`` elements of an array
+    column (such as a commune's first two postcodes)."""
+    return df.select(*(keep or []), F.explode(F.array_compact(F.slice(F.col(col), 1, n))).alias(out or col))
+
+
+def flatten_keys(df, variant: str, keep: list[str] | None = None):
+    """A text column for every top-level key found in any row's object.
+
+    The key list comes from one distinct job over the keys (bounded by the
+    number of keys, not rows); each value is read as text, NULL when absent.
+    """
+    keys = df.select(F.explode(F.map_keys(F.try_variant_get(F.col(variant), "$", "map<string,variant>"))).alias("k"))
+    names = sorted(r[0] for r in keys.distinct().collect())
+    return df.select(*(keep or []), *[F.try_variant_get(F.col(variant), json_path(k), "string").alias(k) for k in names])

@@ -159,3 +159,37 @@ def test_archive_members_and_csv_tables(spark):
         ("logements_2021_base_communes", 3, "codgeo", "2A004"),
         ("logements_2021_base_communes", 3, "nb_logements", None),
     ]
+
+
+def test_json_record_helpers(spark):
+    from territoria.functions.jsonx import explode_first, explode_records, flatten_keys
+
+    # made-up pages: an array, an empty array, an object, and a non-array value
+    df = spark.createDataFrame([(1, '{"results": [{"a": 1, "b": "x"}, {"a": 2}]}'), (2, '{"results": []}'), (3, '{"results": 5}')], "id int, t string")
+    df = df.select("id", F.parse_json("t").alias("v"))
+    recs = explode_records(df, "v", "$.results", keep=["id"])
+    assert recs.count() == 2
+    flat = sorted(tuple(r) for r in flatten_keys(recs, "record", keep=["id"]).collect())
+    assert flat == [(1, "1", "x"), (1, "2", None)]
+    codes = spark.createDataFrame([("a", ["01000", None, "01002"]), ("b", [None, "02000"]), ("c", [])], "k string, cp array<string>")
+    got = sorted(tuple(r) for r in explode_first(codes, "cp", 2, keep=["k"]).collect())
+    assert got == [("a", "01000"), ("b", "02000")]
+
+
+def test_seed_bronze_and_export_round_trip(spark, tmp_path):
+    from territoria.sources.tables import export_records, materialize, read_seed, write_bronze
+
+    seed = tmp_path / "seed.csv"
+    # made-up lookup rows with a leading zero and an accent
+    seed.write_text("code;libelle;rang\n01;Ain;1\n2A;Corse-du-Sud;2\n07;Ardèche;\n", encoding="utf-8")
+    df = read_seed(spark, str(seed), "code string, libelle string, rang int", sep=";")
+    assert sorted(tuple(r) for r in df.collect()) == [("01", "Ain", 1), ("07", "Ardèche", None), ("2A", "Corse-du-Sud", 2)]
+    write_bronze(df, str(tmp_path / "bronze"), comments={"code": "department code"})
+    bronze = spark.read.parquet(str(tmp_path / "bronze"))
+    assert bronze.columns == ["id", "code", "libelle", "rang", "created_at"]
+    assert bronze.select("id").distinct().count() == 3
+    table = materialize(df, "silver", "departements", base=str(tmp_path))
+    assert table.count() == 3
+    export_records(table, ["code", "libelle"], str(tmp_path / "out"), "json")
+    back = spark.read.json(str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in back.select("code", "libelle").collect()) == [("01", "Ain"), ("07", "Ardèche"), ("2A", "Corse-du-Sud")]
