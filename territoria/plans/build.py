@@ -80,11 +80,24 @@ def build_all(spark: SparkSession, base: str, out_dir: str, tables: list[str] |
     cube.upsert_into(spark, cube_dir, read(spark, base, "cube_records"))
     written.append(("bronze", "cube_current", None))
 
-    def writer(fn, path: str):
-        return lambda: fn(spark, base).write.mode("overwrite").parquet(path)
+    # cube indicators read the merged current table just written, not raw JSON
+    current = cube.read_current_table(spark, cube_dir)
+    from_current = {
+        "population_density": lambda: population.build_population_density(current),
+        "municipal_population": lambda: population.build_municipal_population(current),
+        "population_structure": lambda: population.build_population_structure(current),
+        "grouping_profile": lambda: population.build_grouping_profile(read(spark, base, "communes"), current, read(spark, base, "landing_pages")),
+        "commuter_volumes": lambda: employment.build_commuter_volumes(current),
+        "housing_stock": lambda: housing.build_housing_stock(current),
+        "local_services": lambda: services.build_local_services(current, read(spark, base, "communes")),
+    }
+
+    def writer(name: str, path: str):
+        make = from_current.get(name) or (lambda: INDICATORS[name](spark, base))
+        return lambda: make().write.mode("overwrite").parquet(path)
 
     gold = {name: os.path.join(out_dir, "gold", name) for name in INDICATORS if tables is None or name in tables}
-    run_jobs({name: writer(INDICATORS[name], path) for name, path in gold.items()})
+    run_jobs({name: writer(name, path) for name, path in gold.items()})
     written += [("gold", name, path) for name, path in gold.items()]
 
     report = checks.write_quality_suite(spark, base, os.path.join(out_dir, "quality"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from territoria.functions.codes import CUBE_LEVELS, territory_key
-from territoria.sources.cube import current_records, parse_cube_records
+from territoria.sources.cube import current_as_parsed, current_records, parse_cube_records
 
 
 def level_name():
@@ -23,12 +23,17 @@ def cube_cells(records: DataFrame, source: str, levels=("COM", "DEP", "REG"), pe
 
     Level and period are parts of the record key, so they are filtered before
     the latest load is chosen: the de-duplication shuffles only the cells kept.
+    ``records`` may be raw records or a merged current table (``upsert_into``),
+    which is read as it is, with no JSON parsing and no de-duplication.
     """
-    parsed = parse_cube_records(records.filter(F.col("source") == source))
+    merged = "dims" in records.columns and "data" not in records.columns
+    rows = records.filter(F.col("source") == source)
+    parsed = current_as_parsed(rows) if merged else parse_cube_records(rows)
     parsed = parsed.filter(F.col("level").isin(list(levels)))
     if period is not None:
         parsed = parsed.filter(F.col("time_period") == period)
-    cur = current_records(parsed)
+    # a merged current table holds one row per record key already
+    cur = parsed if merged else current_records(parsed)
     return cur.withColumn("niveau", level_name()).withColumn("codgeo", territory_key(F.col("niveau"), F.col("code")))
 
 

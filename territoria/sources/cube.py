@@ -77,6 +77,20 @@ def current_cube(records: DataFrame, sources: list[str] | str | None = None) ->
     return current_records(parse_cube_records(records))
 
 
+def current_as_parsed(current: DataFrame) -> DataFrame:
+    """Rows of a merged current table (see :func:`upsert_into`) in the shape of
+    :func:`parse_cube_records`, so indicator steps read the stored table
+    instead of parsing raw JSON again. The dimension map is rebuilt from the
+    ``dims`` text plus ``GEO`` and ``TIME_PERIOD``."""
+    vintage, level, code = split_geo_id(F.col("geo"))
+    others = F.when(F.col("dims") == "", F.create_map().cast("map<string,string>")).otherwise(F.str_to_map(F.col("dims"), F.lit("[|]"), F.lit("=")))
+    dims_map = F.map_concat(F.create_map(F.lit("GEO"), F.col("geo"), F.lit("TIME_PERIOD"), F.col("time_period")), others)
+    return current.select(
+        "id", "source", "geo", vintage.alias("vintage"), level.alias("level"), code.alias("code"), "time_period",
+        dims_map.alias("dimensions"), "dims", F.col("value").cast("string").alias("value_text"), "value", "created_at",
+    )
+
+
 def dim(name: str) -> Column:
     """A dimension's value in parsed records."""
     return F.col("dimensions")[name]
