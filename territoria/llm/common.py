@@ -69,3 +69,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     known = labels.filter(learn).groupBy("doc_id").agg(F.max(label).alias(label))
     chosen = sample_per_class(known, label, "doc_id", size)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def without(docs: DataFrame, dropped: DataFrame, on: list[str], broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``on`` columns (nulls are equal) are not in ``dropped``.
+
+    ``dropped`` is stored and counted first. Up to ``broadcast_rows`` of its rows are
+    broadcast, so the documents stay where they are; more are joined by shuffling both.
+    """
+    dropped = store(dropped.select(*[F.col(c).alias(f"_drop_{c}") for c in on]))
+    if dropped.count() <= broadcast_rows:
+        dropped = F.broadcast(dropped)
+    same = F.lit(True)
+    for c in on:
+        same = same & docs[c].eqNullSafe(dropped[f"_drop_{c}"])
+    return docs.join(dropped, same, "left_anti")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, store, whole_text
+from territoria.llm.common import read, store, whole_text, without
 
 FOUND = "text_sha256 string, keep_id long, keep_rows long, group_size long"
 ENTRY = f"key long, {FOUND}, packed binary"
@@ -152,13 +152,13 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; texts are equal when every character
     is, and null counts as empty. Returns ``doc_id``, ``keep_id`` (the largest
-    id of the group), ``group_size``, ``kept`` and ``text_sha256``. Rows that
-    repeat the id that stays are all marked kept; a row without an id is kept
-    only where no row of its group has one.
+    id of the group), ``group_size``, ``kept``, ``text_sha256`` and ``keep_rows``. Rows
+    that repeat the id that stays are all marked kept, and ``keep_rows`` counts them; a
+    row without an id is kept only where no row of its group has one.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(whole_text(), 256).alias("text_sha256"))
     return rows.join(text_index(docs), "text_sha256", "left").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "keep_rows"
     )
 
 
@@ -168,14 +168,14 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Of equal texts the row with the largest ``doc_id`` stays; of rows repeating
     both text and id, any one.
     """
-    index = text_index(docs).select(F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"), F.col("keep_rows").alias("_rows"))
-    stays = F.col("_keep").isNull() | (F.col("doc_id") >= F.col("_keep"))
-    rows = docs.withColumn("_sha", F.sha2(whole_text(), 256)).join(index, "_sha").filter(stays)
-    if not index.filter("_rows > 1").isEmpty():
-        rows = rows.dropDuplicates(["_sha"])
+    short = lambda sha: F.conv(F.substring(sha, 1, 15), 16, 10).cast("long")
+    groups = store(exact_groups(docs).select("doc_id", short("text_sha256").alias("_text"), "kept", "keep_rows"))
+    rows = without(docs.withColumn("_text", short(F.sha2(whole_text(), 256))), groups.filter("not kept"), ["doc_id", "_text"])
+    if not groups.filter("kept and keep_rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["doc_id", "_text"])
     return rows.select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of identical texts."""
-    return exact_groups(read(spark, folder, "documents"))
+    return exact_groups(read(spark, folder, "documents")).drop("keep_rows")
