@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +20,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and every other character as it was."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def fold(key: str, folds: int) -> Column:
     """Fold of a row, from 0 to ``folds - 1``: CRC-32 of its key as text."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))

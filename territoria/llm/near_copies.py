@@ -18,32 +18,62 @@ row at most, so a group of thousands of near copies never becomes all its pairs.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import lower_ascii, read, store, whole_text, without
+from territoria.llm.common import read, store, whole_text, without
 from territoria.llm.components import connected_components
+from territoria.llm.ngrams import ngram_sets
 
-WORD = "[^\\x20\\x09-\\x0D]+"
 SAMPLED = 3  # of 8 n-grams, for finding shared ones
 BLOCK_ROWS = 1000
 BLOCK_ENTRIES = 1_000_000  # n-grams of all rows of a block
 COLUMNS = 4096
+ROWS = 500  # texts handled at once
+
+
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of longs as an Arrow column."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays), pa.int64()))
+
+
+def text_sets(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and its distinct ``size``-word ``ngrams`` as hashes."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for incoming in batches:
+            for at in range(0, incoming.num_rows, ROWS):
+                part = incoming.slice(at, ROWS)
+                yield pa.RecordBatch.from_arrays([part.column(0), lists(ngram_sets(part.column(1).to_pylist(), size))], ["doc_id", "ngrams"])
 
-def word_ngrams(text: Column, size: int) -> Column:
-    """Distinct hashes of the runs of ``size`` words; a shorter text is one run, an empty one none."""
-    words = F.transform(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(run, "doc_id long, ngrams array<long>")
 
-    def runs(words: Column) -> Column:
-        run = lambda i: F.xxhash64(*[words[i + k] for k in range(size)])
-        many = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0))), run)
-        return F.when(F.size(words) >= size, F.array_distinct(many)).when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
 
-    # one pass over the words, then over the runs
-    return F.transform(F.array(words), runs)[0]
+def sampled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, the size ``n`` and a ``signature`` of its set of n-grams, and those ``sampled``.
+
+    Where the sample is too small to hold one n-gram of every set that may link,
+    the whole set takes its place.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for incoming in batches:
+            for at in range(0, incoming.num_rows, ROWS):
+                part = incoming.slice(at, ROWS)
+                sets = ngram_sets(part.column(1).to_pylist(), size)
+                some = [s[(s & 7) < SAMPLED] for s in sets]
+                some = [few if len(few) > len(s) * (100 - percent) // 100 else s for few, s in zip(some, sets, strict=True)]
+                marks = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array(marks, pa.binary()), lists(some)], ["doc_id", "n", "signature", "sampled"])
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(run, "doc_id long, n int, signature binary, sampled array<long>")
 
 
 def link_rows(sets: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -143,14 +173,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcas
     together in one component only if their texts are; rows without an id get
     the component of their text's other copies, or null.
     """
-    grams = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_ngrams(whole_text(), size).alias("ngrams"))
-    some = F.filter("ngrams", lambda h: h.bitwiseAND(F.lit(7)) < SAMPLED)
-    enough = F.size("some") > F.floor(F.size("ngrams") * (100 - percent) / 100)
-    ordered = F.sort_array("ngrams")
-    signature = F.struct(F.xxhash64(ordered).alias("x"), F.xxhash64(F.lit(1), ordered).alias("y"))
-    known = store(
-        grams.withColumn("some", some).select("doc_id", F.size("ngrams").alias("n"), signature.alias("signature"), F.when(enough, F.col("some")).otherwise(F.col("ngrams")).alias("sampled"))
-    )
+    known = store(sampled_sets(docs, size, percent))
     rows = store(candidate_rows(known.filter("doc_id is not null"), percent))
 
     entries = rows.select("doc_id", F.explode("rarest").alias("ngram"))
@@ -163,7 +186,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcas
     wanted = groups.select("doc_id")
     wanted = F.broadcast(wanted) if groups.count() <= broadcast_rows else wanted
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).join(wanted, "doc_id", "left_semi")
-    links = link_blocks(groups, texts.select("doc_id", word_ngrams(F.col("text"), size).alias("ngrams")), percent)
+    links = link_blocks(groups, text_sets(texts, size), percent)
     linked = connected_components(links)
 
     component = rows.select("signature", F.col("doc_id").alias("node")).join(linked, "node", "left").select("signature", F.coalesce("component", "node").alias("component"))
