@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, whole_text
+from territoria.llm.common import map_texts, read, whole_text
 
 ENCODED = "doc_id long, n_tokens long, ids string, decoded string"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 END = "\0"  # stands for a word's end in tokens; byte-level symbols never use it
 CHARS = 512  # byte-level symbols have smaller codes
 NEVER = np.iinfo(np.int64).max
@@ -270,7 +270,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 n, ids, text = zip(*codec.encode(part.column(1).to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(text, pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(run, ENCODED)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), run, ENCODED)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

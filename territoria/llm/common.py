@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from territoria.session import shared_dir
 
+BATCH_BYTES = 8 << 20
+BATCH_ROWS = 2000
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of a folder."""
@@ -36,6 +41,19 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(rows: DataFrame, run: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow`` with batches of a few megabytes, however long the texts are.
+
+    Spark cuts batches by number of rows unless told a size, and ten thousand long
+    texts at once would not fit beside an executor's heap. The setting stays for the
+    session, since Spark reads it when the rows are computed.
+    """
+    conf = rows.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows.mapInArrow(run, schema)
+
+
 def sample_per_class(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
     """About ``size`` rows of each class (all of them where a class has fewer).
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, store, whole_text, without
+from territoria.llm.common import map_texts, read, store, whole_text, without
 
 FOUND = "text_sha256 string, keep_id long, keep_rows long, group_size long"
 ENTRY = f"key long, {FOUND}, packed binary"
@@ -132,7 +132,7 @@ def compare_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def text_index(docs: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame:
     """One row per distinct text: ``text_sha256``, ``keep_id`` (its largest id), ``keep_rows`` (rows with that id), ``group_size``."""
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()), whole_text())
-    pages = store(texts.mapInArrow(gather_copies, ENTRY))
+    pages = store(map_texts(texts, gather_copies, ENTRY))
     total = pages.agg(F.sum(F.length("packed"))).first()[0] or 0
     depth = max(3, math.ceil(math.log2(total / bucket_bytes + 1)) + 3)
     # leading bits of the hash, read as an unsigned number
@@ -144,7 +144,7 @@ def text_index(docs: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame:
     slots = spark.createDataFrame(list(enumerate(directory)), "prefix int, bucket int")
     owned = pages.join(F.broadcast(slots), "prefix").select("bucket", "key", "text_sha256", "keep_id", "keep_rows", "group_size", "packed")
     owned = owned.repartition(len(set(directory)), "bucket").sortWithinPartitions("bucket", "key").drop("bucket")
-    return store(owned.mapInArrow(compare_chains, FOUND))
+    return store(map_texts(owned, compare_chains, FOUND))
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:

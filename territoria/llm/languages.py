@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import fold, read, sample_per_class, whole_text
+from territoria.llm.common import fold, map_texts, read, sample_per_class, whole_text
 
 UNKNOWN = "und"
 LETTERS = 48  # symbols: 0 for what is no letter, a-z, then 21 that further letters share
-CHUNK = 1 << 20  # characters whose n-grams are counted at once
+CHUNK = 1 << 18  # characters whose n-grams are counted at once
 
 
 class LetterGrams:
@@ -95,7 +95,7 @@ def learn_profiles(docs: DataFrame, sample: int, dimensions: int) -> dict[str, n
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array([v.tolist() for v in total.values()], pa.list_(pa.float64()))], ["lang", "vector"])
 
     profiles: dict[str, np.ndarray] = {}
-    parts = chosen.select("lang", whole_text()).mapInArrow(sums, "lang string, vector array<double>")
+    parts = map_texts(chosen.select("lang", whole_text()), sums, "lang string, vector array<double>")
     for row in sorted(parts.collect(), key=lambda r: (r["lang"], r["vector"])):
         profiles[row["lang"]] = profiles.get(row["lang"], 0) + np.array(row["vector"])
     return profiles
@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, learn: Column, sample: int = 500, dimens
                     langs = [names[i] if s > 0 or any(map(str.isalpha, t)) else UNKNOWN for i, s, t in zip(cosines.argmax(1), scores, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), predict, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, store, whole_text, without
+from territoria.llm.common import map_texts, read, store, whole_text, without
 from territoria.llm.components import connected_components
 from territoria.llm.ngrams import ngram_sets
 
@@ -53,7 +53,7 @@ def text_sets(docs: DataFrame, size: int) -> DataFrame:
                 part = incoming.slice(at, ROWS)
                 yield pa.RecordBatch.from_arrays([part.column(0), lists(ngram_sets(part.column(1).to_pylist(), size))], ["doc_id", "ngrams"])
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(run, "doc_id long, ngrams array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), run, "doc_id long, ngrams array<long>")
 
 
 def sampled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -73,7 +73,7 @@ def sampled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 marks = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array(marks, pa.binary()), lists(some)], ["doc_id", "n", "signature", "sampled"])
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(run, "doc_id long, n int, signature binary, sampled array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), run, "doc_id long, n int, signature binary, sampled array<long>")
 
 
 def link_rows(sets: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:

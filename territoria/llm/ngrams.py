@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CHUNK = 1 << 21  # bytes of text hashed at once
+CHUNK = 1 << 19  # bytes of text hashed at once
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])

@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, whole_text
+from territoria.llm.common import map_texts, read, whole_text
 
 # Where a byte-level vocabulary of this kind cuts texts into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"  # one token wherever it stands; its id follows the vocabulary's
 SEPARATOR = 0
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 ROWS_OUT = 5000
 
 
@@ -168,7 +168,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 1024) -> DataFr
             emit(window)
         yield batch()
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(pack, PIECES)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

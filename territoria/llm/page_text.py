@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, store
+from territoria.llm.common import map_texts, read, store
 
 # Comments, declarations, whole elements without readable text, then tags (quoted attribute values may hold ">").
 MARKUP = re.compile(
@@ -154,12 +154,12 @@ def main_text(pages: DataFrame, broadcast_hosts: int = 1_000_000) -> DataFrame:
     are broadcast while there are at most ``broadcast_hosts``, else joined by host.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
-    votes = rows.select("host", "html").mapInArrow(vote_paths, "host string, path string, pages long, size long")
+    votes = map_texts(rows.select("host", "html"), vote_paths, "host string, path string, pages long, size long")
     votes = votes.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("size").alias("size"))
     winners = store(votes.groupBy("host").agg(F.max_by("path", F.struct("pages", "size", "path")).alias("path")))
     if winners.count() <= broadcast_hosts:
         winners = F.broadcast(winners)
-    return rows.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(extract_pages, "page_id long, url string, text string")
+    return map_texts(rows.join(winners, "host", "left").select("page_id", "url", "html", "path"), extract_pages, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
