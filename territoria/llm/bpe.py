@@ -236,7 +236,7 @@ class BpeCodec:
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Number of tokens, ids and decoded text of each text."""
         # str.split also cuts at four control characters that are no white space for the word rules
-        split = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else re.split(r"[^\S\x1c-\x1f]+", t.strip()) for t in texts]
+        split = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else [p for p in re.split(r"[^\S\x1c-\x1f]+", t) if p] for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         self.learn(list(set().union(*split).difference(self.words)))

@@ -25,6 +25,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as it takes to differ from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold of a row, from 0 to ``folds - 1``: CRC-32 of its key as text."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import map_texts, read, store, whole_text, without
+from territoria.llm.common import free_name, map_texts, read, store, whole_text, without
 
 FOUND = "text_sha256 string, keep_id long, keep_rows long, group_size long"
 ENTRY = f"key long, {FOUND}, packed binary"
@@ -169,10 +169,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     both text and id, any one.
     """
     short = lambda sha: F.conv(F.substring(sha, 1, 15), 16, 10).cast("long")
-    groups = store(exact_groups(docs).select("doc_id", short("text_sha256").alias("_text"), "kept", "keep_rows"))
-    rows = without(docs.withColumn("_text", short(F.sha2(whole_text(), 256))), groups.filter("not kept"), ["doc_id", "_text"])
+    key = free_name(docs, "_text")
+    groups = store(exact_groups(docs).select("doc_id", short("text_sha256").alias(key), "kept", "keep_rows"))
+    rows = without(docs.withColumn(key, short(F.sha2(whole_text(), 256))), groups.filter("not kept"), ["doc_id", key])
     if not groups.filter("kept and keep_rows > 1").isEmpty():
-        rows = rows.dropDuplicates(["doc_id", "_text"])
+        rows = rows.dropDuplicates(["doc_id", key])
     return rows.select(*docs.columns)
 
 

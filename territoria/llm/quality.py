@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import fold, labelled_sample, read, whole_text
+from territoria.llm.common import fold, free_name, labelled_sample, read, whole_text
 
 Rule = tuple[tuple[str, bool, float], ...]  # (statistic, above, threshold), all of which must hold
 
@@ -131,17 +131,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int
     known = rows.select("doc_id", F.col("quality").cast("double").alias("quality"), *[c.cast("double").alias(n) for n, c in stats.items()]).toPandas().sort_values("doc_id")
     rules, start = learn_rules(known[names].to_numpy(float), known["quality"].to_numpy(float), names)
 
+    measured = free_name(docs, "_stats")
     used = sorted({name for rule, _ in rules for name, _, _ in rule})
     logit = F.lit(start + float(np.log(threshold / (1 - threshold))))
     for rule, weight in rules:
         held = F.lit(True)
         for name, above, cut in rule:
-            value = F.col("_stats")[name]
+            value = F.col(measured)[name]
             held = held & (value > cut if above else value <= cut)
         logit = logit + F.when(held, F.lit(weight)).otherwise(F.lit(0.0))
-    columns = [c for c in docs.columns if c != "score"]
-    measured = docs.select(*columns, F.struct(F.lit(0).alias("_"), *[stats[n].cast("double").alias(n) for n in used]).alias("_stats"))
-    return measured.select(*columns, (1 / (1 + F.exp(-logit))).alias("score"))
+    columns = [c for c in docs.columns if c.lower() != "score"]
+    rows = docs.select(*columns, F.struct(F.lit(0).alias("_"), *[stats[n].cast("double").alias(n) for n in used]).alias(measured))
+    return rows.select(*columns, (1 / (1 + F.exp(-logit))).alias("score"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
