@@ -25,6 +25,20 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def words_between(text: Column, separators: str) -> Column:
+    """The words of a text, cut at every match of ``separators``.
+
+    Cutting reads a text once. Extracting all matches would copy the whole text for
+    each of them, so its cost would grow with the square of the length.
+    """
+    return F.array_remove(F.split(text, separators), "")
+
+
+def count_matches(text: Column, pattern: str) -> Column:
+    """Number of matches of a pattern that never matches nothing; reads the text once."""
+    return F.size(F.split(text, pattern, -1)) - 1
+
+
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, behind as many underscores as it takes to differ from the columns of ``docs``."""
     taken = {c.lower() for c in docs.columns}

@@ -21,9 +21,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, whole_text
+from territoria.llm.common import read, whole_text, words_between
 
-WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases whose words must stand side by side, with their labels.
 PHRASES = {
@@ -48,7 +48,7 @@ NOTICES = {
 
 def words_of(text: Column) -> Column:
     """Lower-cased words: runs of letters, digits and characters beyond ASCII."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    return words_between(F.lower(text), SEPARATORS)
 
 
 def word_numbers(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
