@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, store, whole_text
+from territoria.llm.common import read, store, whole_text, words_between
 
 LANES = 32  # each counter holds the votes for two bits, 32 apart
 PAIR = (1 << 32) + 1
@@ -27,7 +27,7 @@ MOST_VOTES = 12
 
 def simhash(text: Column) -> Column:
     """Fingerprint of a text as a long; 0 for an empty one. A text without words votes as a whole."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    words = F.array_distinct(words_between(F.lower(text), r"[^\p{L}\p{N}]+"))
     words = F.when(F.size(words) > 0, words).when(F.length(text) > 0, F.array(text)).otherwise(F.array().cast("array<string>"))
     terms = F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("h"), F.least(F.length(w), F.lit(MOST_VOTES)).cast("long").alias("v")))
     zero = F.struct(*[F.lit(0).cast("long").alias(f"c{i}") for i in range(LANES)], F.lit(0).cast("long").alias("all"))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import fold, free_name, labelled_sample, read, whole_text
+from territoria.llm.common import count_matches, fold, free_name, labelled_sample, read, whole_text, words_between
 
 Rule = tuple[tuple[str, bool, float], ...]  # (statistic, above, threshold), all of which must hold
 
@@ -29,14 +29,14 @@ PER_WORD = {
 
 def statistics(text: Column) -> dict[str, Column]:
     """Statistics of a text by name, each a number."""
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    words = words_between(text, r"\s+")
     n = F.greatest(F.size(words), F.lit(1))
     return {
         "log_words": F.log1p(F.size(words)),
         "distinct": F.size(F.array_distinct(words)) / F.sqrt(n * F.least(n, F.lit(200))),
         "word_length": F.length(text) / n,
-        "lines": F.regexp_count(text, F.lit("\n")) / n,
-        **{name: F.regexp_count(text, F.lit(pattern)) / n for name, pattern in PER_WORD.items()},
+        "lines": count_matches(text, "\n") / n,
+        **{name: count_matches(text, pattern) / n for name, pattern in PER_WORD.items()},
     }
 
 
