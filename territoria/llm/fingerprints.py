@@ -53,9 +53,11 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / 64
 
 
-def with_next(rows: DataFrame, columns: list[str], bucket_rows: int = 1024) -> DataFrame:
+def with_next(rows: DataFrame, columns: list[str], added: dict[str, Column], bucket_rows: int = 1024) -> DataFrame:
     """Add ``next_*`` columns from the row that follows by ``doc_id``; the first follows the last.
 
+    ``added`` columns are computed only once for a row, after the few copies are chosen.
+
     Ids are cut into ranges of about ``bucket_rows`` rows, at most a million of them. The
     first row of each range is also sent to the range before it, so every range
     finds its followers alone. Rows without an id come first; rows that repeat
@@ -72,7 +74,7 @@ def with_next(rows: DataFrame, columns: list[str], bucket_rows: int = 1024) -> D
     last = F.max("_range").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     firsts = firsts.select("_first", F.coalesce(before, last).alias("_to"))
     copies = rows.join(F.broadcast(firsts), F.col("_at") == F.col("_first")).withColumn("_range", F.col("_to")).drop("_first", "_to")
-    both = rows.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True)))
+    both = rows.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True))).withColumns(added)
     order = Window.partitionBy("_range").orderBy("_copy", "_at", *columns)
     return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).filter(~F.col("_copy")).drop("_copy", "_at", "_range")
 
@@ -109,7 +111,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ``fingerprint``, ``edited`` and ``next``. Null counts as an empty text.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    rows = with_next(rows.withColumn("fingerprint", simhash(F.col("text"))), ["text", "fingerprint"])
+    rows = with_next(rows, ["text", "fingerprint"], {"fingerprint": simhash(F.col("text"))})
     n = F.length("text")
     taken = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - taken), F.substring("next_text", F.lit(1), taken))
