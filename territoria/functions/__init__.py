@@ -33,7 +33,6 @@ from territoria.functions.text import (
     fold_accents,
     normalize_name,
     sanitize_name,
-    sanitize_python,
     slugify,
     split_person_name,
     surrogate_key,
@@ -45,6 +44,6 @@ __all__ = [
     "decode_suppressed", "extract_element", "extract_fields", "finite", "fold_accents",
     "fold_city_label", "haversine_km", "int_from_float_text", "normalize_name", "nullify_invalid",
     "number_from_text", "pad_code", "period_year", "population_band", "recode", "repair_code",
-    "safe_ratio", "sanitize_name", "sanitize_python", "slugify", "split_geo_id",
+    "safe_ratio", "sanitize_name", "slugify", "split_geo_id",
     "split_label_code", "split_person_name", "surrogate_key", "territory_key",
 ]

@@ -63,20 +63,6 @@ def sanitize_name(col: Column | str, max_len: int = 63) -> Column:
     return F.substring(F.lower(c), 1, max_len)
 
 
-def sanitize_python(name: str, max_len: int = 63) -> str:
-    """The same rule as :func:`sanitize_name`, for names known on the driver."""
-    import re
-
-    s = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
-    s = s.replace(" ", "_")
-    s = re.sub(r"[^A-Za-z0-9_]", "", s).strip("_")
-    if not s:
-        return ""
-    if not s[0].isalpha():
-        s = "col_" + s
-    return s.lower()[:max_len]
-
-
 def split_person_name(col: Column | str) -> tuple[Column, Column]:
     """Split ``"DUPONT-MARTIN Jean Luc"`` into surname and given name.
 

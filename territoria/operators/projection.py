@@ -7,8 +7,6 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from territoria.functions.text import sanitize_python
-
 
 def select_except(df: DataFrame, drop: list[str], replace: dict[str, Column] | None = None) -> DataFrame:
     """All columns but ``drop``; ``replace`` recomputes some columns in place."""
@@ -24,19 +22,6 @@ def conform(df: DataFrame, rename: dict[str, str] | None = None, constants: dict
     return out
 
 
-def sanitize_columns(df: DataFrame, max_len: int = 63) -> DataFrame:
-    """Rename columns by the column-name rule; the first of repeated names wins,
-    later ones and names that clean to nothing are dropped."""
-    seen, cols = set(), []
-    for name in df.columns:
-        clean = sanitize_python(name, max_len)
-        if not clean or clean in seen:
-            continue
-        seen.add(clean)
-        cols.append(F.col(f"`{name}`").alias(clean))
-    return df.select(*cols)
-
-
 def cast_matching(df: DataFrame, fn, pattern: str | None = None, exclude: list[str] | None = None) -> DataFrame:
     """Apply ``fn(column) -> Column`` to every column matching ``pattern`` and
     not in ``exclude``, in one projection."""

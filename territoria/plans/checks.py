@@ -17,8 +17,8 @@ from territoria.operators.joins import rows_with_repeated_key
 from territoria.operators.setops import symmetric_difference
 from territoria.plans.geography import build_territory_hierarchy
 from territoria.plans.population import build_households, build_municipal_population
-from territoria.plans.tables import read
-from territoria.session import run_jobs, shared_dir
+from territoria.plans.tables import read, run_folder
+from territoria.session import run_jobs
 from territoria.sources import cube
 from territoria.sources.csv_text import read_csv_source
 
@@ -178,4 +178,4 @@ def run_quality_suite(spark: SparkSession, base: str) -> DataFrame:
 
     The report and failing rows are written under the session's shared folder.
     """
-    return write_quality_suite(spark, base, shared_dir(spark, "quality"))
+    return write_quality_suite(spark, base, run_folder(spark, base, "quality"))

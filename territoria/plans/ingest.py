@@ -3,24 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territoria.operators.setops import stack_levels
-from territoria.plans.tables import read
-from territoria.session import shared_dir
+from territoria.plans.tables import read, run_folder
 from territoria.sources import archives, csv_text, cube, json_pages, landing
 
 
-def _run_folder(spark: SparkSession, base: str, *parts: str) -> str:
-    """Folder under the session's shared folder for outputs built from ``base``."""
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
-    return shared_dir(spark, *parts, tag)
-
-
 def land_raw_pages(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Every successfully fetched raw page once (latest successful fetch wins),
     written as Parquet folders ``domain=/source=`` and read back from there.
@@ -28,7 +19,7 @@ def land_raw_pages(spark: SparkSession, base: str, path: str | None = None) -> D
     Only the (domain, source) folders present in this load are replaced, so a
     load of one source leaves the other sources' pages in place.
     """
-    out = path or _run_folder(spark, base, "landing")
+    out = path or run_folder(spark, base, "landing")
     landing.write_landing(landing.raw_pages(read(spark, base, "landing_pages")), out)
     return spark.read.schema(landing.RAW_PAGE_SCHEMA).parquet(out).select(*landing.RAW_PAGE_COLUMNS)
 
@@ -56,7 +47,7 @@ def load_csv_files(spark: SparkSession, base: str, path: str | None = None) -> D
     ``path`` (by default the session's shared folder).
     """
     lines = read(spark, base, "csv_lines")
-    out = path or _run_folder(spark, base, "bronze_csv")
+    out = path or run_folder(spark, base, "bronze_csv")
     csv_text.write_bronze_tables(lines, out)
     return csv_text.cells(lines)
 
@@ -114,7 +105,7 @@ def build_all_indicators(spark: SparkSession, base: str) -> DataFrame:
     every indicator table, then the checks; one summary row per table and check."""
     from territoria.plans.build import build_all
 
-    return build_all(spark, base, _run_folder(spark, base, "build"))
+    return build_all(spark, base, run_folder(spark, base, "build"))
 
 
 def build_source_freshness(pages: DataFrame, lines: DataFrame, records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_age_days: int = 365) -> DataFrame:

@@ -22,13 +22,14 @@ LEADER_FUNCTIONS = {
 def build_leaning_labels(leanings: DataFrame) -> DataFrame:
     """One label per leaning code.
 
-    Codes are trimmed (case kept); a repeated header row and empty codes are
+    Codes are trimmed of white space (case kept); a repeated header row and empty codes are
     dropped; a code with several labels keeps the least by code-point order,
     trimmed.
     """
-    code = F.trim(F.col("code_nuance"))
+    trimmed = lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")
+    code = trimmed(F.col("code_nuance"))
     rows = leanings.select(code.alias("code_nuance"), "libelle").filter(F.col("code_nuance").isNotNull() & (F.col("code_nuance") != "") & (F.col("code_nuance") != "code_nuance"))
-    return rows.groupBy("code_nuance").agg(F.trim(F.min("libelle")).alias("libelle"))
+    return rows.groupBy("code_nuance").agg(trimmed(F.min("libelle")).alias("libelle"))
 
 
 def leaning_labels(spark: SparkSession, base: str) -> DataFrame:

@@ -23,14 +23,14 @@ def build_local_services(records: DataFrame, communes: DataFrame) -> DataFrame:
     """Counts of nine facility types.
 
     Every current commune appears once, for the latest period found among all
-    facility records, with absent counts as 0; departments and regions appear
+    facility records (those of municipal districts too), with absent counts as 0; departments and regions appear
     for each period they have records. Each count is the greatest value of its
     facility type.
     """
-    cells = cube_cells(records, "services").withColumn("_type", dim("FACILITY_TYPE"))
+    cells = cube_cells(records, "services", ("COM", "ARM", "DEP", "REG")).withColumn("_type", dim("FACILITY_TYPE"))
     cats = {t.lower(): t for t in FACILITY_TYPES}
     latest = cells.agg(F.max("time_period").alias("_latest"))
-    per = pivot_max(cells, ["codgeo", "niveau", "time_period"], "_type", cats, "value")
+    per = pivot_max(cells.filter("level != 'ARM'"), ["codgeo", "niveau", "time_period"], "_type", cats, "value")
 
     com = per.filter(F.col("niveau") == COMMUNE).join(latest, F.col("time_period") == F.col("_latest"), "inner").select("codgeo", *cats)
     # ``latest`` is a global aggregate: exactly one row, attached to every commune

@@ -1,11 +1,14 @@
-"""Reading the input tables from a folder of Parquet files (``{base}/{name}.parquet``)."""
+"""Where jobs read their input tables (``{base}/{name}.parquet``) and write their outputs."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from territoria.session import shared_dir
+
 # Raw inputs of the workload: the commune reference and its lookups, then the feeds.
 REFERENCE_TABLES = ["communes", "admin_units", "code_changes", "leanings", "basin_members", "occupations"]
 FEED_TABLES = ["cube_records", "landing_pages", "csv_lines", "centres"]
@@ -14,3 +17,9 @@ FEED_TABLES = ["cube_records", "landing_pages", "csv_lines", "centres"]
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One input table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+
+
+def run_folder(spark: SparkSession, base: str, *parts: str) -> str:
+    """Folder under the session's shared folder for outputs built from ``base``."""
+    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+    return shared_dir(spark, *parts, tag)

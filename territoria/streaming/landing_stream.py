@@ -36,6 +36,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def start_landing_stream(spark: SparkSession, source_path: str, out_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the stream from ``source_path`` (Parquet pages) into ``out_dir``.
 
@@ -60,7 +65,7 @@ def start_landing_stream(spark: SparkSession, source_path: str, out_dir: str, av
 def read_loaded_records(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The record table written by the stream so far (None before the first batch)."""
     path = os.path.join(out_dir, "records")
-    if not os.path.exists(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    if not _exists(spark, path):
         return None
     return spark.read.parquet(path).drop("batch")
 

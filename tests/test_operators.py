@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from territoria.functions.geo import haversine_km
-from territoria.functions.text import sanitize_name, sanitize_python
+from territoria.functions.text import sanitize_name
 from territoria.operators.aggregates import rollup_hierarchy
 from territoria.operators.nearest import nearest_sites
-from territoria.operators.reshape import pivot_dynamic
+from territoria.operators.reshape import pivot_dynamic, pivot_sum
+from territoria.plans.services import build_local_services
 from territoria.sources import archives, cube
 from territoria.sources.csv_text import clean_header, split_fields
 
@@ -48,11 +49,14 @@ def test_haversine_matches_python(spark):
     assert got == pytest.approx(_hav(48.85, 2.35, 45.76, 4.84), rel=1e-9)
 
 
-def test_sanitize_name_matches_python_rule(spark):
-    names = ["Été 2022", "2022", "", "  ", "Nom  commune!", "__x__", "Ĳssel", "ÿ", "9abc", "a" * 80, "Taux (%)", "_"]
-    df = spark.createDataFrame([(n,) for n in names], "n string")
+def test_sanitize_name(spark):
+    expected = {
+        "Été 2022": "ete_2022", "2022": "col_2022", "": "", "  ": "", "Nom  commune!": "nom__commune", "__x__": "x",
+        "Ĳssel": "ijssel", "ÿ": "y", "9abc": "col_9abc", "a" * 80: "a" * 63, "Taux (%)": "taux", "_": "",
+    }
+    df = spark.createDataFrame([(n,) for n in expected], "n string")
     got = {r.n: r.s for r in df.select("n", sanitize_name(F.col("n")).alias("s")).collect()}
-    assert got == {n: sanitize_python(n) for n in names}
+    assert got == expected
 
 
 def test_csv_split_and_header(spark):
@@ -193,3 +197,23 @@ def test_seed_bronze_and_export_round_trip(spark, tmp_path):
     export_records(table, ["code", "libelle"], str(tmp_path / "out"), "json")
     back = spark.read.json(str(tmp_path / "out"))
     assert sorted(tuple(r) for r in back.select("code", "libelle").collect()) == [("01", "Ain"), ("07", "Ardèche"), ("2A", "Corse-du-Sud")]
+
+
+def test_zero_pivot_fills_empty_cells(spark):
+    df = spark.createDataFrame([("a", "x", None), ("a", "y", 2)], "k string, c string, v int")
+    cats = {"x": "x", "y": "y", "z": "z"}
+    assert tuple(pivot_sum(df, ["k"], "c", cats, "v", zero=True).first()) == ("a", 0, 2, 0)
+    assert tuple(pivot_sum(df, ["k"], "c", cats, "v").first()) == ("a", None, 2, None)
+
+
+def test_latest_services_year_counts_district_records(spark):
+    record = lambda geo, year: '{"dimensions": {"GEO": "%s", "TIME_PERIOD": "%s", "FACILITY_TYPE": "A122"}, "measures": {"OBS_VALUE_NIVEAU": {"value": 3}}}' % (geo, year)
+    rows = [(1, "services", record("2025-COM-01001", "2022"), None), (2, "services", record("2025-ARM-75101", "2023"), None)]
+    records = spark.createDataFrame(rows, "id long, source string, data string, created_at timestamp")
+    named = "struct<code string, nom string>"
+    communes = spark.createDataFrame(
+        [("01001", "A", "commune-actuelle", 1, 1.0, 1.0, ["01000"], ("01", "a"), ("84", "b"), None)],
+        f"code string, nom string, type string, population int, centre_lon double, centre_lat double, codes_postaux array<string>, departement {named}, region {named}, epci {named}",
+    )
+    found = build_local_services(records, communes).collect()
+    assert [(r.codgeo, r.year, r.a122) for r in found] == [("01001", 2023, 0.0)]
