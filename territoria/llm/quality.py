@@ -141,7 +141,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int
             held = held & (value > cut if above else value <= cut)
         logit = logit + F.when(held, F.lit(weight)).otherwise(F.lit(0.0))
     columns = [c for c in docs.columns if c.lower() != "score"]
-    rows = docs.select(*columns, F.struct(F.lit(0).alias("_"), *[stats[n].cast("double").alias(n) for n in used]).alias(measured))
+    # A filter on the score stays behind the explode, so statistics are not computed anew for every rule.
+    rows = docs.select(*columns, F.explode(F.array(F.struct(F.lit(0).alias("_"), *[stats[n].cast("double").alias(n) for n in used]))).alias(measured))
     return rows.select(*columns, (1 / (1 + F.exp(-logit))).alias("score"))
 
 
