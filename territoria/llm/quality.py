@@ -27,9 +27,8 @@ PER_WORD = {
 }
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text by name, each a number."""
-    words = words_between(text, r"\s+")
+def statistics(text: Column, words: Column) -> dict[str, Column]:
+    """Statistics of a text and its words by name, each a number."""
     n = F.greatest(F.size(words), F.lit(1))
     return {
         "log_words": F.log1p(F.size(words)),
@@ -40,6 +39,19 @@ def statistics(text: Column) -> dict[str, Column]:
     }
 
 
+def measure(text: Column, names: list[str] | None = None) -> Column:
+    """Array of one struct with the statistics called ``names`` (all if not given).
+
+    The text is cut into words once, and all statistics that need words share them.
+    """
+
+    def one(words: Column) -> Column:
+        found = {n: c for n, c in statistics(text, words).items() if names is None or n in names}
+        return F.struct(F.lit(0).alias("_"), *[c.cast("double").alias(n) for n, c in found.items()])
+
+    return F.transform(F.array(words_between(text, r"\s+")), one)
+
+
 def grow_paths(x: np.ndarray, y: np.ndarray, names: list[str], depth: int, rng: np.random.Generator, path: Rule = ()) -> list[Rule]:
     """All paths of one tree: each node's conditions from the root down."""
     if depth == 0 or len(y) < 10 or y.min() == y.max():
@@ -126,9 +138,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int
     classes every document gets the same score.
     """
     rows = labelled_sample(docs, labels, "quality", learn, sample)
-    stats = statistics(whole_text())
-    names = list(stats)
-    known = rows.select("doc_id", F.col("quality").cast("double").alias("quality"), *[c.cast("double").alias(n) for n, c in stats.items()]).toPandas().sort_values("doc_id")
+    names = list(statistics(F.lit(""), F.array()))
+    known = rows.select("doc_id", F.col("quality").cast("double").alias("quality"), F.explode(measure(whole_text())).alias("stats"))
+    known = known.select("doc_id", "quality", *[F.col("stats")[n].alias(n) for n in names]).toPandas().sort_values("doc_id")
     rules, start = learn_rules(known[names].to_numpy(float), known["quality"].to_numpy(float), names)
 
     measured = free_name(docs, "_stats")
@@ -142,7 +154,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int
         logit = logit + F.when(held, F.lit(weight)).otherwise(F.lit(0.0))
     columns = [c for c in docs.columns if c.lower() != "score"]
     # A filter on the score stays behind the explode, so statistics are not computed anew for every rule.
-    rows = docs.select(*columns, F.explode(F.array(F.struct(F.lit(0).alias("_"), *[stats[n].cast("double").alias(n) for n in used]))).alias(measured))
+    rows = docs.select(*columns, F.explode(measure(whole_text(), used)).alias(measured))
     return rows.select(*columns, (1 / (1 + F.exp(-logit))).alias("score"))
 
 
