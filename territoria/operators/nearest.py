@@ -12,7 +12,6 @@ sphere evenly.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -62,13 +61,14 @@ def nearest_sites(points: DataFrame, sites: DataFrame, cell_sizes: tuple[float,
     comparing, and ties go to the least code. Points and sites without
     coordinates must be filtered out by the caller. The site table is a
     reference (bounded by the number of communes) and is broadcast once its row
-    count is checked; points are never shuffled except by their unique id.
+    count is checked. Each distinct place is looked up once, however many points
+    share it; an id with several places gets the nearest site of them all.
     """
     if cell_sizes[-1] < 180:
         raise ValueError("the last cell size must cover the globe (180 degrees)")
     site_cols = sites.select(F.col("code").alias("_code"), F.col("lat").alias("_slat"), F.col("lon").alias("_slon"))
     site_cols = broadcast_if_small(site_cols)
-    pending = points.select("id", "lat", "lon")
+    pending = points.select(F.struct("lat", "lon").alias("id"), "lat", "lon").distinct()
     settled = []
     for k, size in enumerate(cell_sizes):
         last = k == len(cell_sizes) - 1
@@ -88,8 +88,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, cell_sizes: tuple[float,
         if last:
             break
         pending = pending.join(ok.select("id"), "id", "left_anti")
-    return reduce(lambda a, b: a.unionByName(b), settled)
+    places = reduce(lambda a, b: a.unionByName(b), settled).withColumnRenamed("id", "_place")
+    found = points.select("id", F.struct("lat", "lon").alias("_place")).join(places, "_place")
+    best = found.groupBy("id").agg(F.min(F.struct("distance_km", "code")).alias("b"))
+    return best.select("id", "b.code", "b.distance_km")
 
-
-def degrees_per_km() -> float:
-    return 180.0 / (math.pi * EARTH_RADIUS_KM)

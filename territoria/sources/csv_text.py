@@ -4,8 +4,8 @@ A landed file is the set of its lines ``(source, file_name, loaded_at, line_no,
 line)``. Files are parsed without ever gathering a file in one task: each line is
 split on its own, and the per-file facts it needs (the header names and, when a
 footer is dropped, the line count) come from a small per-file table joined back.
-That table has one row per file, so adaptive execution broadcasts it after
-measuring it; the lines are never shuffled for parsing.
+That table has one row per file. It is broadcast once its size is checked, so the
+lines are not shuffled for parsing.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from territoria.session import run_jobs
 
 # Candidate separators for profiling, in order of preference on ties.
 SEPARATORS = [";", ",", "\t", "|"]
+# Largest text of all header lines together that is broadcast.
+HEADER_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -90,14 +92,16 @@ def parse_files(lines: DataFrame, sources: list[str] | str, layout: CsvLayout |
     srcs = [sources] if isinstance(sources, str) else list(sources)
     lay = layout or layout_for(srcs[0])
     sel = lines.filter(F.col("source").isin(srcs)).select("source", "file_name", "loaded_at", "line_no", "line")
-    headers = sel.filter(F.col("line_no") == lay.header_line).select(
-        "file_name", clean_header(split_fields(F.col("line"), lay.sep)).alias("header")
-    )
+    first = sel.filter(F.col("line_no") == lay.header_line)
+    files = first.select("file_name", clean_header(split_fields(F.col("line"), lay.sep)).alias("header"))
     data = sel.filter(F.col("line_no") > lay.header_line)
     if lay.footer_lines:
-        sizes = sel.groupBy("file_name").agg(F.max("line_no").alias("_n_lines"))
-        data = data.join(sizes, "file_name").filter(F.col("line_no") <= F.col("_n_lines") - lay.footer_lines).drop("_n_lines")
-    data = data.join(headers, "file_name")
+        files = files.join(sel.groupBy("file_name").agg(F.max("line_no").alias("_n_lines")), "file_name")
+    if (first.agg(F.sum(F.octet_length("line") + F.octet_length("file_name"))).first()[0] or 0) <= HEADER_BYTES:
+        files = F.broadcast(files)
+    data = data.join(files, "file_name")
+    if lay.footer_lines:
+        data = data.filter(F.col("line_no") <= F.col("_n_lines") - lay.footer_lines)
     return data.select("source", "file_name", "loaded_at", "line_no", "header", split_fields(F.col("line"), lay.sep).alias("fields"))
 
 
