@@ -10,7 +10,7 @@ Packages:
 - ``territoria.operators``: DataFrame -> DataFrame building blocks (joins, rollups,
   pivots, unpivots, data-quality checks).
 - ``territoria.sources``: readers and writers for landed pages, CSV lines, cube
-  records, archives, workbooks, HTTP sources and sinks.
+  records and sinks.
 - ``territoria.plans``: the indicator tables and checks, each a function of the
   input tables.
 - ``territoria.streaming``: incremental loading of landed pages.
@@ -21,7 +21,7 @@ __version__ = "0.1.0"
 
 def _ship_with_tasks() -> None:
     """Send this package's functions to Python workers by value, so tasks that
-    run them (archive, workbook and page readers) need no installed copy."""
+    run them need no installed copy."""
     import sys
 
     try:

@@ -1,49 +1 @@
 """Column expressions built from Spark's built-in functions (no UDFs)."""
-
-from territoria.functions.codes import (
-    BIG_CITIES,
-    COMMUNE,
-    CUBE_LEVELS,
-    DEPARTEMENT,
-    REGION,
-    fold_city_label,
-    pad_code,
-    recode,
-    repair_code,
-    split_geo_id,
-    split_label_code,
-    territory_key,
-)
-from territoria.functions.geo import EARTH_RADIUS_KM, haversine_km
-from territoria.functions.jsonx import clean_json_number, extract_element, extract_fields, nullify_invalid
-from territoria.functions.numbers import (
-    bucketize,
-    clean_decimal_comma,
-    clean_spaced_int,
-    decode_suppressed,
-    finite,
-    int_from_float_text,
-    number_from_text,
-    period_year,
-    population_band,
-    safe_ratio,
-)
-from territoria.functions.text import (
-    composite_key,
-    fold_accents,
-    normalize_name,
-    sanitize_name,
-    slugify,
-    split_person_name,
-    surrogate_key,
-)
-
-__all__ = [
-    "BIG_CITIES", "COMMUNE", "CUBE_LEVELS", "DEPARTEMENT", "REGION", "EARTH_RADIUS_KM",
-    "bucketize", "clean_decimal_comma", "clean_json_number", "clean_spaced_int", "composite_key",
-    "decode_suppressed", "extract_element", "extract_fields", "finite", "fold_accents",
-    "fold_city_label", "haversine_km", "int_from_float_text", "normalize_name", "nullify_invalid",
-    "number_from_text", "pad_code", "period_year", "population_band", "recode", "repair_code",
-    "safe_ratio", "sanitize_name", "slugify", "split_geo_id",
-    "split_label_code", "split_person_name", "surrogate_key", "territory_key",
-]

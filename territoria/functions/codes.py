@@ -45,17 +45,6 @@ def repair_code(col: Column | str, width: int = 5) -> Column:
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, 2), F.substring(c, 4, 1 << 20))).otherwise(c)
 
 
-def recode(col: Column | str, mapping: dict, default=None, passthrough: bool = False) -> Column:
-    """Map codes to labels; unknown codes get ``default`` or pass through."""
-    c = _c(col)
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    looked = F.try_element_at(F.create_map(*pairs), c)
-    fallback = c if passthrough else F.lit(default)
-    return F.coalesce(looked, fallback)
-
-
 def fold_city_label(label: Column | str, cities: dict[str, str] | None = None) -> tuple[Column, Column]:
     """Fold a district label into its city.
 
@@ -70,20 +59,3 @@ def fold_city_label(label: Column | str, cities: dict[str, str] | None = None) -
         name = F.when(cond, F.lit(city)) if name is None else name.when(cond, F.lit(city))
         code = F.when(cond, F.lit(city_code)) if code is None else code.when(cond, F.lit(city_code))
     return name.otherwise(c), code
-
-
-def split_label_code(col: Column | str, level: str) -> tuple[Column, Column]:
-    """Split a ``"Name 01234"`` label into (name, code).
-
-    Commune labels end with a 5-character postcode; the name drops it and the
-    space. Department labels end with a code of up to 3 characters. Labels too
-    short to hold a code give NULLs.
-    """
-    c = _c(col)
-    if level == COMMUNE:
-        name = F.when(F.length(c) > 6, F.substring(c, F.lit(1), F.length(c) - 6))
-        code = F.when(F.length(c) >= 5, F.substring(c, -5, 5))
-        return name, code
-    code = F.nullif(F.replace(F.substring(c, -3, 3), F.lit(" "), F.lit("")), F.lit(""))
-    name = F.when(F.length(c) > 3, F.rtrim(F.substring(c, F.lit(1), F.length(c) - 3)))
-    return name, code

@@ -21,18 +21,6 @@ def json_path(key: str) -> str:
     return f"$['{escaped}']"
 
 
-def extract_fields(variant: Column | str, fields: dict[str, str]) -> list[Column]:
-    """Typed columns from a variant: ``{name: type}``; a missing path is NULL."""
-    v = _c(variant)
-    return [F.try_variant_get(v, json_path(name), typ).alias(name) for name, typ in fields.items()]
-
-
-def extract_element(variant: Column | str, path: str, index: int, typ: str = "double") -> Column:
-    """Array element (from 0) at ``path``; a scalar at ``path`` is returned as is."""
-    v = _c(variant)
-    return F.coalesce(F.try_variant_get(v, f"{path}[{index}]", typ), F.try_variant_get(v, path, typ))
-
-
 def clean_json_number(variant: Column | str, path: str) -> Column:
     """Double at ``path`` of a variant with invalid numbers turned into NULL.
 

@@ -44,23 +44,6 @@ def int_from_float_text(col: Column | str) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), (F.split_part(c, F.lit("."), F.lit(1))).try_cast("bigint"))
 
 
-def decode_suppressed(col: Column | str, impute: dict[str, int] | None = None) -> tuple[Column, Column, Column]:
-    """Secret (``s``) and unavailable (``nd``) markers as flags that are never NULL.
-
-    Returns ``(value_text, is_secret, is_unavailable)``; markers listed in
-    ``impute`` are replaced by their number (the hiring survey writes ``*`` for
-    small counts, read as 1).
-    """
-    c = _c(col)
-    is_secret = F.coalesce(c.eqNullSafe(F.lit("s")), F.lit(False))
-    is_nd = F.coalesce(c.eqNullSafe(F.lit("nd")), F.lit(False))
-    value = c
-    for marker, number in (impute or {}).items():
-        value = F.when(c == marker, F.lit(str(number))).otherwise(value)
-    value = F.when(is_secret | is_nd, F.lit(None).cast("string")).otherwise(value)
-    return value, is_secret, is_nd
-
-
 def safe_ratio(num: Column | str, den: Column | str, factor: float | int = 1, digits: int | None = None) -> Column:
     """``factor * num / den``; NULL when the denominator is 0 or NULL."""
     n, d = _c(num).cast("double"), _c(den).cast("double")
@@ -68,15 +51,6 @@ def safe_ratio(num: Column | str, den: Column | str, factor: float | int = 1, di
     return F.round(r, digits) if digits is not None else r
 
 
-def period_year(col: Column | str) -> Column:
-    """Year from ``yyyy`` text, date or timestamp text, or a date/timestamp column."""
-    c = _c(col).cast("string")
-    return F.coalesce(
-        F.when(c.rlike(r"^[0-9]{4}$"), c.cast("int")),
-        F.year(F.try_to_timestamp(c)),
-    )
-
-
 # Population bands: exclusive upper edges and their labels, smallest first.
 POPULATION_BANDS = [
     (100, "Moins de 100"),

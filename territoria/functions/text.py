@@ -63,32 +63,7 @@ def sanitize_name(col: Column | str, max_len: int = 63) -> Column:
     return F.substring(F.lower(c), 1, max_len)
 
 
-def split_person_name(col: Column | str) -> tuple[Column, Column]:
-    """Split ``"DUPONT-MARTIN Jean Luc"`` into surname and given name.
-
-    The leading run of upper-case words (letters, ``-`` and apostrophes) is the
-    surname; the rest is the given name. No match gives NULLs.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    pattern = r"^((?:[\p{Lu}'\-]+)(?:\s+[\p{Lu}'\-]+)*)(?:\s+(.*))?$"
-    last = F.nullif(F.regexp_extract(c, pattern, 1), F.lit(""))
-    first = F.nullif(F.regexp_extract(c, pattern, 2), F.lit(""))
-    return last, first
-
-
-def slugify(col: Column | str, sep: str = "_", lower: bool = True) -> Column:
-    """Spaces to ``sep``; optionally lower case."""
-    c = F.replace(F.col(col) if isinstance(col, str) else col, F.lit(" "), F.lit(sep))
-    return F.lower(c) if lower else c
-
-
 def composite_key(cols: list[Column | str], sep: str = ",") -> Column:
     """Readable id joining parts with ``sep``; a NULL part is written as ''."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
     return F.concat_ws(sep, *parts)
-
-
-def surrogate_key(cols: list[Column | str], null_marker: str = "_null_") -> Column:
-    """Stable md5 hash of dimension values, with a marker for NULL parts."""
-    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(null_marker)) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))

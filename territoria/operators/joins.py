@@ -24,11 +24,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
-def join_indicators(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner equi-join on a composite key."""
-    return a.join(b, keys, "inner")
-
-
 def lookup(df: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str]) -> DataFrame:
     """Left join to a label table; unmatched rows stay with NULL labels.
 
@@ -40,58 +35,11 @@ def lookup(df: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str]) -> D
     return df.join(dim, keys, "left")
 
 
-def align_on_spine(spine: DataFrame, others: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Chain of left joins on the same keys; the spine decides which rows exist."""
-    out = spine
-    for other in others:
-        out = out.join(other, keys, "left")
-    return out
-
-
 def spread_to_members(facts: DataFrame, members: DataFrame, on: list[str]) -> DataFrame:
     """Copy each group's facts to all of its members; members without facts stay with NULLs."""
     return members.join(facts, on, "left")
 
 
-def densify(entities: DataFrame, periods: DataFrame, facts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Every (entity, period) pair, with absent measures read as 0.
-
-    ``periods`` is expected to be small (a handful of years); it is broadcast
-    only once its row count is checked.
-    """
-    grid = entities.crossJoin(broadcast_if_small(periods, 10_000))
-    out = grid.join(facts, keys, "left")
-    return out.withColumns({m: F.coalesce(F.col(m), F.lit(0)) for m in measures})
-
-
-def match_by_name(df: DataFrame, dim: DataFrame, df_key: Column, dim_key: Column, aliases: dict[str, str] | None = None) -> DataFrame:
-    """Left join on a derived name key, after optional manual aliases."""
-    if aliases:
-        pairs = []
-        for k, v in aliases.items():
-            pairs += [F.lit(k), F.lit(v)]
-        df_key = F.coalesce(F.try_element_at(F.create_map(*pairs), df_key), df_key)
-    left = df.withColumn("_name_key", df_key)
-    right = dim.withColumn("_name_key", dim_key)
-    return left.join(right, "_name_key", "left").drop("_name_key")
-
-
-def match_in_block(df: DataFrame, dim: DataFrame, block: tuple[str, str], name: tuple[Column, Column], how: str = "left") -> DataFrame:
-    """Join on an equal blocking key (postcode) and an equal normalised name.
-
-    The blocking key keeps the join an equi-join; the name comparison is a
-    residual condition inside each block.
-    """
-    cond = (df[block[0]] == dim[block[1]]) & (name[0] == name[1])
-    return df.join(dim, cond, how)
-
-
-def match_containing(df: DataFrame, dim: DataFrame, block: tuple[str, str], name: tuple[Column, Column]) -> DataFrame:
-    """As :func:`match_in_block`, but the fact's name need only contain the dimension's."""
-    cond = (df[block[0]] == dim[block[1]]) & name[0].contains(name[1])
-    return df.join(dim, cond, "left")
-
-
 def remap_codes(df: DataFrame, crosswalk: DataFrame, col: str, old: str = "ancien_code", new: str = "code_courant", order: list[Column] | None = None, flag: str | None = None) -> DataFrame:
     """Replace retired codes by current ones in one hop.
 
@@ -109,22 +57,6 @@ def remap_codes(df: DataFrame, crosswalk: DataFrame, col: str, old: str = "ancie
     return out.withColumn(col, F.coalesce("_new", col)).drop("_old", "_new")
 
 
-def lookup_by_role(df: DataFrame, role_col: str, key_by_role: dict[str, Column], dims: DataFrame, dim_role: str, dim_key: str) -> DataFrame:
-    """The row's role picks which key to join on; dimensions are stacked with a role column."""
-    key = None
-    for role, k in key_by_role.items():
-        key = F.when(F.col(role_col) == role, k) if key is None else key.when(F.col(role_col) == role, k)
-    left = df.withColumn("_role_key", key)
-    cond = (left[role_col] == dims[dim_role]) & (left["_role_key"] == dims[dim_key])
-    return left.join(dims, cond, "left").drop("_role_key")
-
-
-def flag_membership(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Boolean column: does ``col`` occur among ``keys``? Unknown is false."""
-    k = keys.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    return df.join(k, df[col] == k["_k"], "left").withColumn(flag, F.coalesce("_hit", F.lit(False))).drop("_k", "_hit")
-
-
 def rows_with_repeated_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Every row whose key occurs more than once (NULL is a key value).
 
@@ -134,26 +66,3 @@ def rows_with_repeated_key(df: DataFrame, keys: list[str]) -> DataFrame:
     rep = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).filter("n_rows > 1")
     cond = [df[k].eqNullSafe(rep[k]) for k in keys]
     return df.join(rep, cond, "inner").select(df["*"], rep["n_rows"])
-
-
-def missing_from(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``a`` whose key has no match in ``b`` (anti-join)."""
-    return a.join(b.select(*keys), keys, "left_anti")
-
-
-def compare_periods(df: DataFrame, keys: list[str], period_col: str, base: int, other: int, measures: list[str], suffix: str) -> DataFrame:
-    """Put another period's measures beside the base period's rows (left self-join)."""
-    b = df.filter(F.col(period_col) == base)
-    o = df.filter(F.col(period_col) == other).select(*keys, *[F.col(m).alias(m + suffix) for m in measures])
-    return b.join(o, keys, "left")
-
-
-def attach_group_totals(df: DataFrame, group: str, aggs: dict[str, Column]) -> DataFrame:
-    """Group aggregates joined back to the members; members with a NULL group are dropped.
-
-    Aggregated per group first (map-side combine), then joined back, so a group
-    holding a third of the rows is never gathered in one task.
-    """
-    members = df.filter(F.col(group).isNotNull())
-    totals = members.groupBy(group).agg(*[v.alias(k) for k, v in aggs.items()])
-    return members.join(totals, group, "inner")

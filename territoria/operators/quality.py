@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.operators.aggregates import duplicate_keys
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -13,11 +12,6 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
 
 
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Repeated non-NULL values with their counts."""
-    return duplicate_keys(df.filter(F.col(col).isNotNull()), [col])
-
-
 def check_accepted(df: DataFrame, col: str, values: list) -> DataFrame:
     """Rows whose non-NULL value is outside ``values`` (compared exactly)."""
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(values))
@@ -58,10 +52,3 @@ def check_crosswalk_closed(xw: DataFrame, old: str = "ancien_code", new: str = "
     """Mappings whose non-NULL target never appears as a source code."""
     sources = xw.select(F.col(old).alias("_src")).filter(F.col("_src").isNotNull()).distinct()
     return xw.filter(F.col(new).isNotNull()).join(sources, F.col(new) == sources["_src"], "left_anti")
-
-
-def check_freshness(df: DataFrame, group: str, ts: str, as_of, max_age_days: int = 365) -> DataFrame:
-    """Groups whose latest ``ts`` is older than ``as_of`` minus ``max_age_days``."""
-    last = df.groupBy(group).agg(F.max(ts).alias("last_loaded"))
-    limit = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(max_age_days)} DAYS")
-    return last.filter(F.col("last_loaded") < limit)

@@ -13,11 +13,6 @@ def stack_levels(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def stack_distinct(frames: list[DataFrame]) -> DataFrame:
-    """Stacked by name, with repeated rows removed."""
-    return stack_levels(frames).distinct()
-
-
 def symmetric_difference(a: DataFrame, b: DataFrame, key: str, a_tag: str, b_tag: str, side: str = "side") -> DataFrame:
     """Distinct keys found on one side only, tagged by side (one full outer join)."""
     ka = a.select(F.col(key).alias("_ka")).filter(F.col("_ka").isNotNull()).distinct()

@@ -16,13 +16,3 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def sort_by_code(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ascending sort on text codes, NULLs last."""
-    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
-
-
-def preview(df: DataFrame, n: int, order: list[Column | str]) -> DataFrame:
-    """The first ``n`` rows in a stated order (a top-n report, repeatable)."""
-    return df.orderBy(*order).limit(n)

@@ -137,19 +137,6 @@ QUALITY_SUITE = {
 }
 
 
-def quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """Failing row counts per check, computed in one job (a union of the checks'
-    rows tagged by check, counted together), with passing checks at 0."""
-    tagged = None
-    for name, fn in QUALITY_SUITE.items():
-        part = fn(spark, base).select(F.lit(name).alias("check"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = tagged.groupBy("check").agg(F.count(F.lit(1)).alias("failing_rows"))
-    names = spark.createDataFrame([(n,) for n in QUALITY_SUITE], "check string")
-    report = names.join(counts, "check", "left").select("check", F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"))
-    return report.withColumn("passed", F.col("failing_rows") == 0)
-
-
 def write_quality_suite(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Run the suite, writing each check's rows once, then the report beside them.
 

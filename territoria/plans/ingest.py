@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from territoria.operators.setops import stack_levels
 from territoria.plans.tables import read, run_folder
-from territoria.sources import archives, csv_text, cube, json_pages, landing
+from territoria.sources import csv_text, cube, json_pages, landing
+from territoria.sources.tables import materialize
 
 
 def land_raw_pages(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -24,9 +25,18 @@ def land_raw_pages(spark: SparkSession, base: str, path: str | None = None) -> D
     return spark.read.schema(landing.RAW_PAGE_SCHEMA).parquet(out).select(*landing.RAW_PAGE_COLUMNS)
 
 
-def load_json_records(spark: SparkSession, base: str) -> DataFrame:
-    """Raw JSON pages as one row per record; pages that are not JSON give none."""
-    return json_pages.load_records(read(spark, base, "landing_pages"))
+def load_json_records(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Raw JSON pages as one row per record; pages that are not JSON give none.
+
+    The records are written as one bronze table per source, ``source=`` folders under
+    ``path`` (by default the session's shared folder), with a stable id and their
+    load time, and read back from there.
+    """
+    records = json_pages.load_records(read(spark, base, "landing_pages"))
+    out = path or run_folder(spark, base, "bronze_json")
+    bronze = json_pages.bronze_records(records)
+    bronze.write.mode("overwrite").partitionBy("source").parquet(out)
+    return spark.read.schema(bronze.schema).parquet(out).select(*records.columns)
 
 
 def json_load_failures(spark: SparkSession, base: str) -> DataFrame:
@@ -35,8 +45,9 @@ def json_load_failures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summarize_run(spark: SparkSession, base: str) -> DataFrame:
-    """Per source and run: attempts, failures, pages, completion and failed pages."""
-    return landing.summarize_runs(read(spark, base, "landing_pages"))
+    """Per source and run: attempts, failures, pages, completion and failed pages, stored as the run log."""
+    log = landing.summarize_runs(read(spark, base, "landing_pages"))
+    return materialize(log, "bronze", "run_log", base=run_folder(spark, base, "tables"))
 
 
 def load_csv_files(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -81,25 +92,6 @@ def upsert_cube_records(spark: SparkSession, base: str) -> DataFrame:
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 
-def load_archives(files: DataFrame, out_dir: str, sep: str = ";") -> DataFrame:
-    """Unpack ZIP archives (rows of the ``binaryFile`` source) and load each
-    ``sep``-separated CSV member as its own all-text table under ``out_dir``.
-
-    Returns the members' cells: ``table, archive, member, line_no, column,
-    value``. Non-CSV members and directories are skipped.
-    """
-    cells = archives.zipped_csv_cells(archives.archive_lines(files, ("csv",)), sep)
-    archives.write_member_tables(cells, out_dir)
-    return cells
-
-
-def load_workbooks(files: DataFrame, sheets: list[str] | None = None, header: int = 0, skipfooter: int = 0) -> DataFrame:
-    """Cells of the named sheets of workbooks, alone or inside ZIP archives,
-    framed by a header row offset (from 0) and a footer row count:
-    ``workbook, sheet, row_no, column, value``."""
-    return archives.sheet_table(archives.read_workbook_cells(files, sheets), header, skipfooter)
-
-
 def build_all_indicators(spark: SparkSession, base: str) -> DataFrame:
     """Whole run into a folder under the session's shared folder: bronze loads,
     every indicator table, then the checks; one summary row per table and check."""
@@ -122,6 +114,6 @@ def build_source_freshness(pages: DataFrame, lines: DataFrame, records: DataFram
     return last.filter(F.col("last_loaded") < limit)
 
 
-def check_source_freshness(spark: SparkSession, base: str) -> DataFrame:
-    """Sources whose latest load is more than a year older than 2026-01-01."""
-    return build_source_freshness(read(spark, base, "landing_pages"), read(spark, base, "csv_lines"), read(spark, base, "cube_records"))
+def check_source_freshness(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sources whose latest load is more than a year older than ``as_of``."""
+    return build_source_freshness(read(spark, base, "landing_pages"), read(spark, base, "csv_lines"), read(spark, base, "cube_records"), as_of)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territoria.functions.codes import COMMUNE, DEPARTEMENT, REGION, repair_code
-from territoria.plans.tables import read
+from territoria.plans.tables import read, run_folder
 from territoria.sources.csv_text import read_csv_source
+from territoria.sources.tables import materialize
 
-LEANING_SCHEMA = "code_nuance string, libelle string"
 UNKNOWN_LEANING = "Non connu"
 # Functions of the published leaders, with their level and the code column naming their territory.
 LEADER_FUNCTIONS = {
@@ -33,17 +33,8 @@ def build_leaning_labels(leanings: DataFrame) -> DataFrame:
 
 
 def leaning_labels(spark: SparkSession, base: str) -> DataFrame:
-    """Clean the political-leaning lookup into one label per code."""
-    return build_leaning_labels(read(spark, base, "leanings"))
-
-
-def write_leaning_seed(labels: DataFrame, path: str) -> None:
-    """Store the cleaned lookup as a typed seed table (declared schema, Parquet)."""
-    labels.select(F.col("code_nuance").cast("string"), F.col("libelle").cast("string")).write.mode("overwrite").parquet(path)
-
-
-def read_leaning_seed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LEANING_SCHEMA).parquet(path)
+    """The political-leaning lookup with one label per code, stored as a typed seed table."""
+    return materialize(build_leaning_labels(read(spark, base, "leanings")), "seed", "leanings", base=run_folder(spark, base, "tables"))
 
 
 def build_elected_leaders(lines: DataFrame, leanings: DataFrame) -> DataFrame:

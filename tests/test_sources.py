@@ -7,6 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from territoria.plans.ingest import load_json_records
+from territoria.plans.politics import leaning_labels
+from territoria.plans.tables import read, run_folder
 from territoria.sources.csv_text import parse_files
 from territoria.sources.json_pages import failed_pages, load_records
 
@@ -59,3 +62,15 @@ def test_csv_lines_are_not_shuffled_for_their_header(spark, no_automatic_broadca
     parsed = parse_files(lines, "s")
     assert sorted(tuple(r.fields) for r in parsed.collect()) == [("a", "1")] * 3 + [("b;c", "2")] * 3
     assert "hashpartitioning" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_store_what_they_return(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    records = load_json_records(spark, folder)
+    stored = spark.read.parquet(run_folder(spark, folder, "bronze_json"))
+    assert {"id", "created_at", "source", "record"} <= set(stored.columns)
+    ids = stored.select("page_id", "record_index", "id").distinct()
+    assert ids.count() == ids.select("id").distinct().count()
+    assert records.count() == stored.count() == load_records(read(spark, folder, "landing_pages")).count()
+    labels = leaning_labels(spark, folder)
+    assert labels.exceptAll(spark.read.parquet(f"{run_folder(spark, folder, 'tables')}/seed/leanings")).isEmpty()
