@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,7 +30,7 @@ from territoria.llm.common import map_texts, read, whole_text
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"  # one token wherever it stands; its id follows the vocabulary's
 SEPARATOR = 0
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 CACHED_WORDS = 250_000
 ROWS_OUT = 5000
 
@@ -123,9 +122,9 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 1024) -> DataFr
 
     ``docs`` needs ``doc_id`` and ``text``; ``ranks_file`` (see :class:`WordEncoder`)
     must be readable by every task. Returns one row per piece: ``doc_id``, ``start`` (its document's
-    tokens before it), ``length``, ``ids_crc32`` (CRC-32 of its ids as
-    little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and
-    ``offset`` in the sequence. Every sequence holds ``size`` tokens or a power of
+    tokens before it), ``length``, ``ids`` (its token ids as little-endian unsigned
+    32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them), ``doc_tokens``,
+    ``sequence_id`` and ``offset`` in the sequence. Every sequence holds ``size`` tokens or a power of
     two. A null or empty text gives the separator alone; repeated rows are packed
     each on their own.
     """
@@ -136,19 +135,20 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 1024) -> DataFr
         encoder, windows, rows = None, Windows(size), []
         sequence = TaskContext.get().partitionId() << 36
         names = [c.split()[0] for c in PIECES.split(", ")]
+        kinds = [pa.binary() if name == "ids" else pa.int64() for name in names]
 
         def emit(window: list) -> None:
             nonlocal sequence
             offset = 0
             for doc, start, length, ids, total in window:
-                rows.append((doc, start, length, zlib.crc32(ids), total, sequence, offset))
+                rows.append((doc, start, length, ids, total, sequence, offset))
                 offset += length
             sequence += 1
 
         def batch() -> pa.RecordBatch:
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             rows.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
         for incoming in batches:
             encoder = encoder or WordEncoder(ranks_file)
@@ -166,11 +166,14 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 1024) -> DataFr
                     yield batch()
         for window in windows.rest():
             emit(window)
+            if len(rows) > ROWS_OUT:
+                yield batch()
         yield batch()
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into sequences of 1024 tokens."""
-    return pack_documents(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Every document packed into sequences of 1024 tokens; CRC-32 stands for the ids of each piece."""
+    pieces = pack_documents(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -14,8 +14,9 @@ def test_stages_keep_their_columns_and_pack_what_is_left(spark, data_dir):
         assert left
         assert left <= ids
         ids = left
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert {r[0] for r in packed.select("doc_id").collect()} == ids
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert {r["doc_id"] for r in packed} == ids
+    assert all(len(r["ids"]) == 4 * r["length"] for r in packed)
 
 
 def test_whole_run_over_odd_rows(spark, data_dir):

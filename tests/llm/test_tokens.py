@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from territoria.llm.bpe import encode_documents
-from territoria.llm.packing import Windows, pack_documents
+from territoria.llm.packing import Windows, pack_documents, packed_documents
 
 SCHEMA = "doc_id long, text string, ids string, length int"
 
@@ -54,7 +54,7 @@ def test_pieces_give_back_every_token_once(spark, texts):
         at = 0
         for p in sorted(by_doc[i], key=lambda p: p["start"]):
             assert (p["start"], p["doc_tokens"]) == (at, len(ids)), repr(text)[:200]
-            assert p["ids_crc32"] == zlib.crc32(ids[at : at + p["length"]].tobytes())
+            assert p["ids"] == ids[at : at + p["length"]].tobytes()
             at += p["length"]
         assert at == len(ids)
     for own in by_sequence.values():
@@ -67,6 +67,14 @@ def test_pieces_give_back_every_token_once(spark, texts):
     assert pack_documents(docs.limit(0), os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_digests_are_those_of_the_ids(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
+    digests = {(r["sequence_id"], r["offset"]): r["ids_crc32"] for r in packed_documents(spark, folder).collect()}
+    assert digests == {(p["sequence_id"], p["offset"]): zlib.crc32(p["ids"]) for p in pieces}
+
+
 def test_each_placement_keeps_the_sum_of_squares_smallest():
     rng = random.Random(6)
     windows = Windows(16)
