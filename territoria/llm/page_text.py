@@ -33,23 +33,74 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 CONTAINERS = frozenset("html body div article section main nav header footer aside form ul ol dl table tr td th figure dialog details".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ASIDE = frozenset("nav footer aside form dialog".split())
-# Words in a class, id or role that mark what is not part of the article.
-ASIDE_NAME = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|header|masthead|footer|sidebar|comments?|disqus|respond|replies|share|sharing|social|related|recommended|widget|pagination|pager|complementary|contentinfo)(?:$|[-_\s])",
-    re.I,
+HEADINGS = frozenset("h1 h2 h3".split())
+# Classes, ids and roles of what is not part of the article. The whole name must consist of such
+# words and of words for place or shape: "site-header" does, "has-sidebar" and "entry-header" do not.
+ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|nav|navbar|navigation|menu|breadcrumbs?"
+    r"|header|masthead|footer|sidebar|comments?|disqus|respond|replies|share|sharing|social|related|recommended|widget|pagination|pager|complementary|contentinfo)"
 )
+PLACE_WORD = r"(?:site|global|top|bottom|left|right|main|primary|secondary|bar|box|block|area|wrapper|wrap|container|inner|list|links?|icons?|buttons?|form|posts?|articles?|thread|section|\d+)"
+ASIDE_NAME = re.compile(rf"(?:{PLACE_WORD}[-_]+)*{ASIDE_WORD}(?:[-_]+(?:{ASIDE_WORD}|{PLACE_WORD}))*", re.I)
+ENTRY_NAME = re.compile(r"(?:^|\s)(?:entry|post|article|story)[-_]", re.I)
 
 
 class Container:
-    """An open element that can hold the article."""
+    """An element that can hold the article."""
 
-    __slots__ = ("aside", "links", "path", "size", "tag", "text", "upper")
+    __slots__ = ("aside", "counts", "links", "path", "size", "tag", "text", "upper")
 
     def __init__(self, tag: str, path: str, aside: bool, upper: Container | None):
         self.tag, self.path, self.aside, self.upper = tag, path, aside, upper
         self.size = self.links = 0
         self.text: list[str] = []
+        # Characters outside links, ``main``, ``article`` and headings, first of its own, then of all below it.
+        self.counts = [0, int(tag == "main"), int(tag == "article"), 0]
+
+
+def is_aside(tag: str, names: list[tuple[str, str]], upper: Container) -> bool:
+    """Whether tag or names speak against an element being part of the article."""
+    if tag in ("html", "body", "article", "main"):
+        return False
+    inside = "article" in upper.path or "/main" in upper.path
+    if tag == "header" and (inside or any(ENTRY_NAME.search(name) for _, name in names)):
+        return False  # holds the title
+    if tag in ASIDE or tag == "header":
+        return True
+    # Sections of an article have ids made from their headings.
+    return any(ASIDE_NAME.fullmatch(word) for kind, name in names if not (inside and tag == "section" and kind.lower() == "id") for word in name.split())
+
+
+def free_articles(found: list[Container]) -> None:
+    """Take the mark of page furniture from elements that stand around the article.
+
+    Such an element holds the only ``main`` or articles of the page, or most of its
+    text outside links while no heading stands elsewhere. Long comments or a side
+    column next to a short article keep their mark.
+    """
+    for c in reversed(found[1:]):
+        c.upper.counts = [a + b for a, b in zip(c.upper.counts, c.counts, strict=True)]
+
+    def outermost() -> tuple[list[Container], list[int]]:
+        hidden, marked, rest = set(), [], found[0].counts
+        for c in found[1:]:
+            if c.aside or id(c.upper) in hidden:
+                hidden.add(id(c))
+                if id(c.upper) not in hidden:
+                    marked.append(c)
+                    rest = [a - b for a, b in zip(rest, c.counts, strict=True)]
+        return marked, rest
+
+    while True:
+        marked, (_, mains, articles, headings) = outermost()
+        for c in marked:
+            size, own_mains, own_articles, own_headings = c.counts
+            most = 2 * size > found[0].counts[0]
+            if not mains and (own_mains or (not articles and (most or own_articles) and (not headings or (most and own_articles and own_headings)))):
+                c.aside = False
+                break
+        else:
+            return
 
 
 def read_containers(page: str) -> list[Container]:
@@ -59,17 +110,12 @@ def read_containers(page: str) -> list[Container]:
     closed end with the one around them.
     """
     top = Container("", "", False, None)
-    found, at, inner, link = [top], 0, top, 0
+    found, pieces, at, inner, link = [top], [], 0, top, 0
 
     def add(text: str) -> None:
-        if not inner.aside:
-            size = len(text) - text.count(" ")
-            box = inner
-            while box:
-                box.text.append(text)
-                box.size += size
-                box.links += size * (link > 0)
-                box = box.upper
+        size = len(text) - text.count(" ")
+        pieces.append((inner, text, size, size * link))
+        inner.counts[0] += 0 if link or text.isspace() else size
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -81,13 +127,13 @@ def read_containers(page: str) -> list[Container]:
         if tag in INLINE or not (tag or m[1]):
             continue
         add("\n")
+        inner.counts[3] += tag in HEADINGS and not closes
         if tag not in CONTAINERS:
             continue
         if not closes:
-            names = " ".join(a or b or c for _, a, b, c in NAMES.findall(m[4]))
-            aside = inner.aside or tag in ASIDE or (tag == "header" and "article" not in inner.path) or (tag not in ("html", "body", "article", "main") and bool(ASIDE_NAME.search(names)))
-            classes = ".".join(sorted(set(re.sub(r"\d+", "", names.lower()).split())))
-            inner = Container(tag, f"{inner.path}/{tag}{'.' * bool(classes)}{classes}", aside, inner)
+            names = [(kind, a or b or c) for kind, a, b, c in NAMES.findall(m[4])]
+            classes = ".".join(sorted(set(re.sub(r"\d+", "", " ".join(name for _, name in names).lower()).split())))
+            inner = Container(tag, f"{inner.path}/{tag}{'.' * bool(classes)}{classes}", is_aside(tag, names, inner), inner)
             found.append(inner)
         else:
             box = inner
@@ -97,6 +143,18 @@ def read_containers(page: str) -> list[Container]:
                 inner = box.upper
     if at < len(page):
         add(page[at:])
+
+    if any(c.aside for c in found):
+        free_articles(found)
+        for c in found[1:]:
+            c.aside = c.aside or c.upper.aside
+    for box, text, size, linked in pieces:
+        if not box.aside:
+            while box:
+                box.text.append(text)
+                box.size += size
+                box.links += linked
+                box = box.upper
     return found
 
 

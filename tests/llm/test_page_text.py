@@ -1,4 +1,6 @@
-from territoria.llm.page_text import main_text
+import pytest
+
+from territoria.llm.page_text import best_container, clean, main_text, read_containers
 
 SCHEMA = "page_id long, url string, html string, path string, host string"
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p > a {{}}</style><script>if (a < b) document.write("<p>no</p>")</script></head><body>
@@ -29,3 +31,21 @@ def test_joined_winners_repeated_rows_and_no_rows(spark):
     pages = spark.createDataFrame(rows, SCHEMA)
     assert [r["text"] for r in main_text(pages, broadcast_hosts=0).collect()] == ["Text of the page"] * 2
     assert main_text(pages.limit(0)).count() == 0
+
+
+TEXT = "<p>" + "Rivers and hills of the valley. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div id="page" class="site has-sidebar"><div class="post"><h1>Title</h1>{TEXT}</div><div class="sidebar">Latest</div></div>',
+        f'<header class="site-header"><h1>Site</h1></header><div class="left-sidebar"><div class="post"><h1>Title</h1>{TEXT}</div></div>',
+        f'<form id="all"><nav>Menu</nav><main><h1>Title</h1>{TEXT}</main></form>',
+        f'<article><header class="entry-header"><h1>Title</h1></header><section id="search">{TEXT}</section></article>',
+        f'<div class="post"><h1>Title</h1>{TEXT}</div><div id="comments"><article>{"<p>A reader speaks at length.</p>" * 40}</article></div>',
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    text = clean(best_container(read_containers(f"<html><body>{page}</body></html>")).text)
+    assert text == clean(["Title ", TEXT[3:-4]])
