@@ -7,7 +7,7 @@ the same place on most of them:
    a generalised path of tags and classes;
 2. the pages of a host vote, and the path with most support wins;
 3. every page is read again, taking the text below the winning path. A page
-   without that container keeps its own best one.
+   without that container, or with more text around it, keeps its own best one.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ ENTRY_NAME = re.compile(r"(?:^|\s)(?:entry|post|article|story)[-_]", re.I)
 
 
 class Container:
-    """An element that can hold the article."""
+    """An element that can hold the article; ``links`` counts the text of blocks that hold only links."""
 
     __slots__ = ("aside", "counts", "links", "path", "size", "tag", "text", "upper")
 
@@ -111,11 +111,22 @@ def read_containers(page: str) -> list[Container]:
     """
     top = Container("", "", False, None)
     found, pieces, at, inner, link = [top], [], 0, top, 0
+    block, sizes = [], [0, 0, 0]  # text since the last line break; its characters outside and in links, and whether words are outside
 
     def add(text: str) -> None:
-        size = len(text) - text.count(" ")
-        pieces.append((inner, text, size, size * link))
-        inner.counts[0] += 0 if link or text.isspace() else size
+        block.append(text)
+        if not text.isspace():
+            sizes[link] += len(text) - text.count(" ")
+            sizes[2] = sizes[2] or (not link and (len(text) > 200 or any(map(str.isalnum, html.unescape(text)))))
+
+    def end_block(heading: bool = False) -> None:
+        size = sum(sizes[:2])
+        # Only links, with spaces and ornaments between them; a title may link to its own page.
+        only_links = not heading and not sizes[2]
+        pieces.append((inner, "".join(block) + "\n", size, size * only_links))
+        inner.counts[0] += sizes[0]
+        block.clear()
+        sizes[:] = 0, 0, 0
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -126,7 +137,7 @@ def read_containers(page: str) -> list[Container]:
             link = 0 if closes else 1
         if tag in INLINE or not (tag or m[1]):
             continue
-        add("\n")
+        end_block(tag in ("h1", "h2"))
         inner.counts[3] += tag in HEADINGS and not closes
         if tag not in CONTAINERS:
             continue
@@ -143,6 +154,7 @@ def read_containers(page: str) -> list[Container]:
                 inner = box.upper
     if at < len(page):
         add(page[at:])
+    end_block()
 
     if any(c.aside for c in found):
         free_articles(found)
@@ -159,10 +171,35 @@ def read_containers(page: str) -> list[Container]:
 
 
 def best_container(found: list[Container]) -> Container:
-    """The container with most text outside links, inner ones first if they hold nearly all of it."""
-    value = lambda c: (c.size - 3 * c.links) * (1.2 if c.tag in ("article", "main") else 1.0)
-    most = max(map(value, found))
-    return [c for c in found if value(c) >= 0.9 * most and not c.aside][-1] if most > 0 else found[0]
+    """The container with most text outside lists of links.
+
+    An inner one is taken instead only if it leaves out nothing but such lists.
+    """
+    value = lambda c: (c.size - c.links) * (1.2 if c.tag in ("article", "main") else 1.0)
+    best = max(found, key=value)
+    if value(best) <= 0:
+        return found[0]
+    return [c for c in found if c.size - c.links == best.size - best.links and is_below(c, best)][-1]
+
+
+def is_below(c: Container | None, outer: Container) -> bool:
+    """Whether a container is ``outer`` or stands in it."""
+    while c and c is not outer:
+        c = c.upper
+    return c is outer
+
+
+def article_text(found: list[Container], path: str | None) -> str:
+    """Text below the containers with this path, or below the page's own best one.
+
+    The own one also counts if it stands around them and has more text outside
+    lists of links, so a page that differs from its host's others stays whole.
+    """
+    own = best_container(found)
+    chosen = [c for c in found if c.path == path and c.size] if path else []
+    if not chosen or (all(is_below(c, own) for c in chosen) and sum(c.size - c.links for c in chosen) < own.size - own.links):
+        chosen = [own]
+    return clean([t for c in chosen for t in [*c.text, "\n"]])
 
 
 def clean(pieces: list[str]) -> str:
@@ -197,9 +234,7 @@ def extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             part = incoming.slice(at, 500)
             texts = []
             for page, path in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-                found = read_containers(page)
-                chosen = [c for c in found if c.path == path and c.size] if path else []
-                texts.append(clean([t for c in chosen for t in [*c.text, "\n"]] if chosen else best_container(found).text))
+                texts.append(article_text(read_containers(page), path))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

@@ -43,9 +43,21 @@ TEXT = "<p>" + "Rivers and hills of the valley. " * 9 + "</p>"
         f'<header class="site-header"><h1>Site</h1></header><div class="left-sidebar"><div class="post"><h1>Title</h1>{TEXT}</div></div>',
         f'<form id="all"><nav>Menu</nav><main><h1>Title</h1>{TEXT}</main></form>',
         f'<article><header class="entry-header"><h1>Title</h1></header><section id="search">{TEXT}</section></article>',
+        f'<div class="post"><header class="entry-header"><h1>Title</h1></header><section id="social-history">{TEXT}</section></div>',
         f'<div class="post"><h1>Title</h1>{TEXT}</div><div id="comments"><article>{"<p>A reader speaks at length.</p>" * 40}</article></div>',
     ],
 )
 def test_names_do_not_hide_the_article(page):
     text = clean(best_container(read_containers(f"<html><body>{page}</body></html>")).text)
     assert text == clean(["Title ", TEXT[3:-4]])
+
+
+def test_title_and_lead_stay_with_the_body(spark):
+    menu = '<div class="top"><ul><li><a href="/a">A menu entry</a></li> <li><a href="/b">Another entry</a></li></ul></div>'
+    whole = f'{menu}<div class="content"><h1><a href="/0">Title</a></h1><p>Lead by <a href="/x">A. Writer</a></p>\n<div class="body">{TEXT}</div></div>'
+    inner = f'{menu}<div class="content">\n<div class="body">{TEXT}</div></div>'
+    beside = f'{menu}<div class="content"><div class="body"><p>Short</p></div>{TEXT}</div>'
+    rows = [(i, "https://host.example/", html, None, None) for i, html in enumerate([whole, beside, inner, inner, inner])]
+    text = clean([TEXT[3:-4]])
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: f"Title Lead by A. Writer {text}", 1: f"Short {text}", 2: text, 3: text, 4: text}
