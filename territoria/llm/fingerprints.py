@@ -5,8 +5,8 @@ longer words, which say more about a text, have more votes. A bit is set when mo
 votes are for it, so texts that share most words differ in few bits.
 
 The search cuts fingerprints into blocks. If two differ in at most ``radius`` bits,
-some of their blocks agree in full, so one table for each choice of blocks,
-keyed by these blocks, finds every pair within the radius by equality joins.
+they differ in at most ``radius // blocks`` bits of some block. The search asks for
+every such variant of each block, so equality joins find every pair within the radius.
 
 Everything runs as Spark column expressions.
 """
@@ -23,6 +23,8 @@ from territoria.llm.common import read, store, whole_text, words_between
 LANES = 32  # each counter holds the votes for two bits, 32 apart
 PAIR = (1 << 32) + 1
 MOST_VOTES = 12
+# Of 303 pairs of different texts that shared 80 % of their runs of five words, 302 differed in at most 8 bits, 151 in at most 3.
+NEAR_COPY_BITS = 8
 
 
 def simhash(text: Column) -> Column:
@@ -79,27 +81,44 @@ def with_next(rows: DataFrame, columns: list[str], added: dict[str, Column], buc
     return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).filter(~F.col("_copy")).drop("_copy", "_at", "_range")
 
 
-def count_similar(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
-    """For each distinct fingerprint of ``queries``, the rows of ``fingerprints`` within ``radius`` bits.
+def find_similar(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 3) -> DataFrame:
+    """Pairs of distinct fingerprints, one of ``queries`` and one of ``fingerprints``, within ``radius`` bits.
 
-    Both need a long ``fingerprint``. Equal fingerprints are counted first and
-    joined once. Returns ``fingerprint`` and ``similar``.
+    Both need a long ``fingerprint``. Returns ``fingerprint`` (the one asked for),
+    ``found``, ``bits`` (in which they differ) and ``rows`` (how many rows of
+    ``fingerprints`` have the one found; :func:`similar_members` names them).
     """
     cuts = [64 * i // blocks for i in range(blocks + 1)]
-    block = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
     signed = lambda v: v - (1 << 64) if v >> 63 else v
-    masks = [F.lit(signed(sum(chosen))).cast("long") for chosen in combinations(block, blocks - radius)]
-    tables = lambda c: F.explode(F.array(*[F.struct(F.lit(t).alias("table"), F.col(c).bitwiseAND(m).alias("key")) for t, m in enumerate(masks)])).alias("slot")
-    index = fingerprints.groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("rows")).select("found", "rows", tables("found"))
-    asked = queries.select(F.col("fingerprint").alias("asked")).distinct().select("asked", tables("asked"))
+    long = lambda v: F.lit(signed(v)).cast("long")
+    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
+    flips = [[signed(sum(1 << i for i in bits)) for n in range(radius // blocks + 1) for bits in combinations(range(a, b), n)] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def variants(table: int) -> Column:
+        key = F.col("asked").bitwiseAND(long(masks[table]))
+        return F.transform(F.array(*map(F.lit, flips[table])).cast("array<long>"), lambda flip: F.struct(F.lit(table).alias("table"), key.bitwiseXOR(flip).alias("key")))
+
+    own = F.array(*[F.struct(F.lit(t).alias("table"), F.col("found").bitwiseAND(long(m)).alias("key")) for t, m in enumerate(masks)])
+    index = fingerprints.groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("rows")).select("found", "rows", F.explode(own).alias("slot"))
+    asked = queries.select(F.col("fingerprint").alias("asked")).distinct().select("asked", F.explode(F.concat(*map(variants, range(blocks)))).alias("slot"))
     differ = F.col("found").bitwiseXOR(F.col("asked"))
-    first = F.lit(len(masks))
+    first = F.lit(blocks)
     for t, m in reversed(list(enumerate(masks))):
-        first = F.when(differ.bitwiseAND(m) == 0, F.lit(t)).otherwise(first)
-    # A pair that agrees in several tables counts in the first of them.
+        first = F.when(F.bit_count(differ.bitwiseAND(long(m))) <= radius // blocks, F.lit(t)).otherwise(first)
+    # A pair that meets in several tables counts in the first of them.
     near = (F.bit_count(differ) <= radius) & (first == index["slot.table"])
     pairs = index.join(asked, (index["slot.table"] == asked["slot.table"]) & (index["slot.key"] == asked["slot.key"]) & near)
-    return pairs.groupBy(F.col("asked").alias("fingerprint")).agg(F.sum("rows").alias("similar"))
+    return pairs.select(F.col("asked").alias("fingerprint"), "found", F.bit_count(differ).alias("bits"), "rows")
+
+
+def similar_members(matches: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """``found`` and ``doc_id`` of every document behind the fingerprints that :func:`find_similar` found."""
+    return fingerprints.select(F.col("fingerprint").alias("found"), "doc_id").join(matches.select("found").distinct(), "found", "left_semi")
+
+
+def count_similar(fingerprints: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
+    """For each distinct fingerprint of ``queries``, the rows of ``fingerprints`` within ``radius`` bits, as ``similar``."""
+    return find_similar(fingerprints, queries, radius).groupBy("fingerprint").agg(F.sum("rows").alias("similar"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -122,12 +141,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, how it holds under an edit, and similar documents.
 
-    ``similar`` counts the documents (itself included) within 3 bits of each
+    ``similar`` counts the documents (itself included) within 8 bits of each
     document whose id is divisible by 50; it is null for the others.
     """
     found = store(edited_fingerprints(read(spark, folder, "documents")))
     asks = F.col("doc_id") % 50 == 0
-    similar = count_similar(found, found.filter(asks)).withColumn("slot", F.lit(0).cast("long"))
+    similar = count_similar(found, found.filter(asks), NEAR_COPY_BITS).withColumn("slot", F.lit(0).cast("long"))
     # Rows that ask nothing keep their own slot, which spreads them evenly over the join.
     found = found.withColumn("slot", F.when(asks, F.lit(0)).otherwise(F.col("doc_id")))
     text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))

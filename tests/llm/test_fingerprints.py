@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from territoria.llm.fingerprints import count_similar, edited_fingerprints
+from territoria.llm.fingerprints import NEAR_COPY_BITS, count_similar, edited_fingerprints, find_similar, similar_members
 
 SCHEMA = "doc_id long, text string, fingerprint string, next string"
 
@@ -42,3 +42,16 @@ def test_search_finds_what_comparing_all_finds(spark):
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     found = {r["fingerprint"]: r["similar"] for r in count_similar(table, table.limit(200)).collect()}
     assert found == {a: sum(differ(a, b) <= 3 for b in prints) for a in set(prints)}
+
+
+def test_search_names_the_documents_of_near_copies(spark):
+    rng = random.Random(11)
+    prints = [rng.getrandbits(64) - (1 << 63) for _ in range(30)]
+    for value in prints[:30]:
+        for k in (0, 3, 5, 7, 8, 9, 10):
+            prints.append(value ^ sum(1 << bit for bit in rng.sample(range(63), k)))
+    differ = lambda a, b: ((a ^ b) & ((1 << 64) - 1)).bit_count()
+    table = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
+    matches = find_similar(table, table.filter("doc_id < 30"), NEAR_COPY_BITS)
+    rows = matches.join(similar_members(matches, table), "found").select("fingerprint", "doc_id", "bits").collect()
+    assert sorted(map(tuple, rows)) == sorted((a, i, differ(a, b)) for a in prints[:30] for i, b in enumerate(prints) if differ(a, b) <= 8)
