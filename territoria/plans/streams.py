@@ -19,7 +19,7 @@ def stream_landing_records(spark: SparkSession, base: str) -> DataFrame:
     input location, so running again only adds pages that landed since.
     """
     src = os.path.join(base, "landing_pages.parquet")
-    out = shared_dir(spark, "landing_stream", hashlib.sha1(os.path.abspath(src).encode()).hexdigest()[:16])
+    out = shared_dir(spark, "landing_stream", hashlib.sha1(src.encode()).hexdigest()[:16])
     q = start_landing_stream(spark, src, out)
     q.awaitTermination()
     loaded = read_loaded_records(spark, out)

@@ -11,7 +11,7 @@ from territoria.session import shared_dir
 
 # Raw inputs of the workload: the commune reference and its lookups, then the feeds.
 REFERENCE_TABLES = ["communes", "admin_units", "code_changes", "leanings", "basin_members", "occupations"]
-FEED_TABLES = ["cube_records", "landing_pages", "csv_lines", "centres"]
+FEED_TABLES = ["cube_records", "landing_pages", "csv_lines", "centres", "source_requests", "recorded_responses", "archives", "workbooks"]
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -21,5 +21,5 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def run_folder(spark: SparkSession, base: str, *parts: str) -> str:
     """Folder under the session's shared folder for outputs built from ``base``."""
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
     return shared_dir(spark, *parts, tag)

@@ -25,18 +25,16 @@ def raw_pages(pages: DataFrame) -> DataFrame:
     return best.select("domain", "source", "run_id", "page", "page_id", "fetched_at", "content")
 
 
-def write_landing(pages: DataFrame, path: str, spread: int = 32) -> None:
+def write_landing(pages: DataFrame, path: str) -> None:
     """Write pages as Parquet folders ``domain=/source=``.
 
-    Rows are spread over ``spread`` hash buckets of ``page_id`` within each
-    source, so a source holding most pages is written by many tasks while each
-    folder still gets a bounded number of files. Dynamic partition overwrite
-    replaces only the (domain, source) folders present in ``pages``; other
-    sources' folders stay as they are.
+    Rows are dealt out by domain and source, and adaptive execution splits what is
+    large, so a source holding most pages is written by as many tasks as its size asks
+    for. Dynamic partition overwrite replaces only the (domain, source) folders present
+    in ``pages``; other sources' folders stay as they are.
     """
-    bucket = F.pmod(F.xxhash64("page_id"), F.lit(spread))
     (
-        pages.repartition("domain", "source", bucket)
+        pages.hint("rebalance", "domain", "source")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("domain", "source")

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from territoria.plans import checks, employment, geography, housing, ingest, politics, population, services
+from territoria.plans import checks, employment, extract, geography, housing, ingest, politics, population, services
 from territoria.plans.employment import build_commuter_volumes
 from territoria.plans.oracles import ORACLE_SQL
 from territoria.plans.tables import FEED_TABLES, REFERENCE_TABLES
@@ -31,6 +31,7 @@ QUERIES = {
     "summarize_run": ingest.summarize_run,
     "land_raw_pages": ingest.land_raw_pages,
     "check_source_freshness": ingest.check_source_freshness,
+    "extract_all_sources": extract.extract_all_sources,
     "upsert_cube_records": ingest.upsert_cube_records,
     "municipal_population": population.municipal_population,
     "population_density": population.population_density,
