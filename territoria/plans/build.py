@@ -5,8 +5,9 @@ stored tables rather than recomputing them, and a lost executor costs at most
 the task it was running:
 
 - ``bronze/landing``: raw pages foldered by domain and source;
-- ``bronze/json_records``: one row per record of the landed JSON pages;
-- ``bronze/csv/{source}``: one all-text table per landed CSV source;
+- ``bronze/json/source={source}``: one row per record of the landed JSON pages;
+- ``bronze/csv/tables/{source}``: one all-text table per landed CSV source, and
+  ``bronze/csv/rows``: the parsed lines that these and the indicators are built from;
 - ``bronze/cube_current``: the merged current cube table (versioned);
 - ``gold/{table}``: every indicator table;
 - ``quality/report`` and ``quality/failures/{check}``: the checks, run last.
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territoria.plans import checks, education, employment, geography, housing, ingest, politics, population, services
-from territoria.plans.tables import read
+from territoria.plans.tables import Inputs, read
 from territoria.session import run_jobs
-from territoria.sources import cube, json_pages
+from territoria.sources import cube
 
 # Indicator tables in build order: table name -> function of (spark, base).
 INDICATORS = {
@@ -68,13 +69,9 @@ def build_all(spark: SparkSession, base: str, out_dir: str, tables: list[str] |
     ingest.land_raw_pages(spark, base, landing_dir)
     written.append(("bronze", "landing", landing_dir))
 
-    records_dir = os.path.join(out_dir, "bronze", "json_records")
-    json_pages.load_records(read(spark, base, "landing_pages")).write.mode("overwrite").parquet(records_dir)
-    written.append(("bronze", "json_records", records_dir))
-
-    csv_dir = os.path.join(out_dir, "bronze", "csv")
-    for src in ingest.csv_text.write_bronze_tables(read(spark, base, "csv_lines"), csv_dir):
-        written.append(("bronze", f"csv/{src}", os.path.join(csv_dir, src)))
+    bronze_dir = os.path.join(out_dir, "bronze")
+    loaded = ingest.load_bronze_tables(spark, base, bronze_dir)
+    inputs = Inputs(base, {"csv_lines": os.path.join(bronze_dir, "csv", "rows")})
 
     cube_dir = os.path.join(out_dir, "bronze", "cube_current")
     cube.upsert_into(spark, cube_dir, read(spark, base, "cube_records"))
@@ -93,21 +90,21 @@ def build_all(spark: SparkSession, base: str, out_dir: str, tables: list[str] |
     }
 
     def writer(name: str, path: str):
-        make = from_current.get(name) or (lambda: INDICATORS[name](spark, base))
+        make = from_current.get(name) or (lambda: INDICATORS[name](spark, inputs))
         return lambda: make().write.mode("overwrite").parquet(path)
 
     gold = {name: os.path.join(out_dir, "gold", name) for name in INDICATORS if tables is None or name in tables}
     run_jobs({name: writer(name, path) for name, path in gold.items()})
     written += [("gold", name, path) for name, path in gold.items()]
 
-    report = checks.write_quality_suite(spark, base, os.path.join(out_dir, "quality"))
+    report = checks.write_quality_suite(spark, inputs, os.path.join(out_dir, "quality"))
 
     parts = []
     for layer, name, path in written:
         df = cube.read_current_table(spark, cube_dir) if path is None else spark.read.parquet(path)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), "rows"))
-    summary = parts[0]
-    for p in parts[1:]:
+    summary = loaded.select(F.lit("bronze").alias("layer"), F.concat("format", F.lit("/"), "source").alias("name"), F.col("n_rows").alias("rows"))
+    for p in parts:
         summary = summary.unionByName(p)
     summary = summary.withColumn("passed", F.lit(None).cast("boolean"))
     checks_part = report.select(F.lit("quality").alias("layer"), F.col("check").alias("name"), F.col("failing_rows").alias("rows"), "passed")

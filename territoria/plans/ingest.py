@@ -29,14 +29,13 @@ def load_json_records(spark: SparkSession, base: str, path: str | None = None) -
     """Raw JSON pages as one row per record; pages that are not JSON give none.
 
     The records are written as one bronze table per source, ``source=`` folders under
-    ``path`` (by default the session's shared folder), with a stable id and their
-    load time, and read back from there.
+    ``path`` (by default the session's shared folder), with a stable id and their page's
+    fetch time, and read back from there. Tables of sources not in this load stay.
     """
-    records = json_pages.load_records(read(spark, base, "landing_pages"))
     out = path or run_folder(spark, base, "bronze_json")
-    bronze = json_pages.bronze_records(records)
-    bronze.write.mode("overwrite").partitionBy("source").parquet(out)
-    return spark.read.schema(bronze.schema).parquet(out).select(*records.columns)
+    bronze = json_pages.bronze_records(read(spark, base, "landing_pages"))
+    bronze.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(out)
+    return spark.read.schema(bronze.schema).parquet(out).select("page_id", "source", "run_id", "page", "record_index", "record")
 
 
 def json_load_failures(spark: SparkSession, base: str) -> DataFrame:
@@ -50,17 +49,57 @@ def summarize_run(spark: SparkSession, base: str) -> DataFrame:
     return materialize(log, "bronze", "run_log", base=run_folder(spark, base, "tables"))
 
 
+def store_csv_rows(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """The data lines of all landed CSV files, parsed once and stored in ``source=`` folders."""
+    rows = csv_text.data_lines(read(spark, base, "csv_lines"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def load_csv_files(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Every data cell of the landed CSV files under sanitised header names.
 
-    Each source is also written as its own all-text bronze table (one column
-    per header name, with the file name, load time and line number) under
-    ``path`` (by default the session's shared folder).
+    Each source is also written as its own all-text bronze table (see
+    :func:`territoria.sources.csv_text.write_bronze_tables`) under ``path`` (by default
+    the session's shared folder).
     """
-    lines = read(spark, base, "csv_lines")
     out = path or run_folder(spark, base, "bronze_csv")
-    csv_text.write_bronze_tables(lines, out)
-    return csv_text.cells(lines)
+    rows = store_csv_rows(spark, base, f"{out}/rows")
+    csv_text.write_bronze_tables(rows, f"{out}/tables")
+    return csv_text.cells(rows)
+
+
+def load_bronze_tables(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every landed page and CSV file in one bronze table per source; one report row per table.
+
+    Writes ``json/source={source}``, ``csv/tables/{source}`` and ``failed_pages`` (pages
+    that are not JSON) under ``path``. Each row has an ``id`` that another load of the
+    same input gives it again, and its page's or file's load time. A source's table is
+    replaced when the source is loaded again; the others stay.
+    """
+    out = path or run_folder(spark, base, "bronze")
+    load_json_records(spark, base, f"{out}/json")
+    json_load_failures(spark, base).write.mode("overwrite").parquet(f"{out}/failed_pages")
+    csv_text.write_bronze_tables(store_csv_rows(spark, base, f"{out}/csv/rows"), f"{out}/csv/tables")
+    return materialize(report_bronze_tables(spark, base, out), "bronze", "report", base=out)
+
+
+def report_bronze_tables(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Rows, distinct ids and load times of the bronze table of each source landed in ``base``."""
+    def loaded(table: str) -> list[str]:
+        return sorted(r[0] for r in read(spark, base, table).select("source").distinct().collect())
+
+    pages = spark.read.schema("id string, source string, created_at timestamp_ntz").parquet(f"{path}/json")
+    rows = pages.filter(F.col("source").isin(loaded("landing_pages"))).select("source", F.lit("json").alias("format"), "id", "created_at")
+    for source in loaded("csv_lines"):
+        table = spark.read.schema("id string, created_at timestamp_ntz").parquet(f"{path}/csv/tables/{source}")
+        rows = rows.union(table.select(F.lit(source), F.lit("csv"), "id", "created_at"))
+    return rows.groupBy("source", "format").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        F.min("created_at").alias("first_created"),
+        F.max("created_at").alias("last_created"),
+    )
 
 
 def profile_csv_files(spark: SparkSession, base: str) -> DataFrame:

@@ -14,9 +14,25 @@ REFERENCE_TABLES = ["communes", "admin_units", "code_changes", "leanings", "basi
 FEED_TABLES = ["cube_records", "landing_pages", "csv_lines", "centres", "source_requests", "recorded_responses", "archives", "workbooks"]
 
 
+class Inputs(str):
+    """An input folder some of whose tables are read from elsewhere.
+
+    ``moved`` names those tables and their paths: a run that has stored a parsed form of
+    a table lets its later jobs read that.
+    """
+
+    moved: dict[str, str]
+
+    def __new__(cls, folder: str, moved: dict[str, str]) -> Inputs:
+        inputs = super().__new__(cls, folder)
+        inputs.moved = moved
+        return inputs
+
+
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One input table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+    moved = base.moved if isinstance(base, Inputs) else {}
+    return spark.read.parquet(moved.get(name) or os.path.join(base, f"{name}.parquet"))
 
 
 def run_folder(spark: SparkSession, base: str, *parts: str) -> str:

@@ -10,13 +10,16 @@ lines are not shuffled for parsing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from territoria.functions.text import sanitize_name
 from territoria.session import run_jobs
+from territoria.sources.tables import row_id
 
 # Candidate separators for profiling, in order of preference on ties.
 SEPARATORS = [";", ",", "\t", "|"]
@@ -81,17 +84,20 @@ def clean_header(fields: Column) -> Column:
     )
 
 
-def parse_files(lines: DataFrame, sources: list[str] | str, layout: CsvLayout | None = None) -> DataFrame:
+def parse_files(lines: DataFrame, sources: list[str] | str, layout: CsvLayout | None = None, more: Sequence[str] = ()) -> DataFrame:
     """Data lines of the given sources with their file's header.
 
-    Returns ``source, file_name, loaded_at, line_no, header, fields``, where
+    Returns ``source, file_name, loaded_at, line_no, header, fields`` and the columns of ``more``, where
     ``header`` holds sanitised names aligned with ``fields`` (see
     :func:`clean_header`). Lines before and at the header, and footer lines, are
-    left out.
+    left out. ``lines`` may also be stored data lines (see :func:`data_lines`), which
+    are returned as they are.
     """
     srcs = [sources] if isinstance(sources, str) else list(sources)
+    if "fields" in lines.columns:
+        return lines.filter(F.col("source").isin(srcs))
     lay = layout or layout_for(srcs[0])
-    sel = lines.filter(F.col("source").isin(srcs)).select("source", "file_name", "loaded_at", "line_no", "line")
+    sel = lines.filter(F.col("source").isin(srcs)).select("source", "file_name", "loaded_at", "line_no", "line", *more)
     first = sel.filter(F.col("line_no") == lay.header_line)
     files = first.select("file_name", clean_header(split_fields(F.col("line"), lay.sep)).alias("header"))
     data = sel.filter(F.col("line_no") > lay.header_line)
@@ -102,7 +108,26 @@ def parse_files(lines: DataFrame, sources: list[str] | str, layout: CsvLayout |
     data = data.join(files, "file_name")
     if lay.footer_lines:
         data = data.filter(F.col("line_no") <= F.col("_n_lines") - lay.footer_lines)
-    return data.select("source", "file_name", "loaded_at", "line_no", "header", split_fields(F.col("line"), lay.sep).alias("fields"))
+    return data.select("source", "file_name", "loaded_at", "line_no", "header", split_fields(F.col("line"), lay.sep).alias("fields"), *more)
+
+
+def by_layout(sources: list[str]) -> dict[CsvLayout, list[str]]:
+    """The sources that share each layout."""
+    groups: dict[CsvLayout, list[str]] = {}
+    for source in sources:
+        groups.setdefault(layout_for(source), []).append(source)
+    return groups
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of all files, parsed (see :func:`parse_files`), with their ``line_id``.
+
+    Stored, they take the place of ``lines`` in every reader here, so that each line is
+    parsed once however many tables are built from it.
+    """
+    sources = sorted(r[0] for r in lines.select("source").distinct().collect())
+    parts = [parse_files(lines, group, layout, ["line_id"]) for layout, group in by_layout(sources).items()]
+    return reduce(DataFrame.unionByName, parts) if parts else parse_files(lines, [], CsvLayout(), ["line_id"])
 
 
 def field(name: str) -> Column:
@@ -120,60 +145,58 @@ def read_csv_source(lines: DataFrame, source: str | list[str], columns: list[str
     return parsed.select("source", "file_name", "loaded_at", "line_no", *[field(c).alias(c) for c in columns])
 
 
-def file_columns(lines: DataFrame, source: str, layout: CsvLayout | None = None) -> list[str]:
-    """Distinct sanitised header names of a source's files, in first-seen order.
-
-    Needs a small job over header lines only (one row per file).
-    """
-    lay = layout or layout_for(source)
-    hdr = lines.filter((F.col("source") == source) & (F.col("line_no") == lay.header_line)).select(
-        F.posexplode(clean_header(split_fields(F.col("line"), lay.sep))).alias("pos", "name")
-    ).filter(F.col("name").isNotNull())
-    rows = hdr.groupBy("name").agg(F.min("pos").alias("pos")).orderBy("pos", "name").collect()
-    return [r["name"] for r in rows]
+def file_columns(lines: DataFrame, source: str) -> list[str]:
+    """Distinct sanitised header names of a source's files, in first-seen order."""
+    return source_columns(lines, [source])[source]
 
 
 def source_columns(lines: DataFrame, sources: list[str]) -> dict[str, list[str]]:
-    """Distinct sanitised header names of each source's files, in first-seen
-    order, from one small job per file layout over header lines only."""
-    groups: dict[CsvLayout, list[str]] = {}
-    for src in sources:
-        groups.setdefault(layout_for(src), []).append(src)
+    """Distinct sanitised header names of each source's files, in first-seen order.
+
+    One small job per file layout over header lines only, or one over stored data lines."""
+    if "fields" in lines.columns:
+        headers = [lines.filter(F.col("source").isin(sources)).select("source", "header").distinct()]
+    else:
+        headers = [
+            lines.filter(F.col("source").isin(group) & (F.col("line_no") == lay.header_line)).select(
+                "source", clean_header(split_fields(F.col("line"), lay.sep)).alias("header")
+            )
+            for lay, group in by_layout(sources).items()
+        ]
     out: dict[str, list[str]] = {src: [] for src in sources}
-    for lay, group in groups.items():
-        hdr = lines.filter(F.col("source").isin(group) & (F.col("line_no") == lay.header_line)).select(
-            "source", F.posexplode(clean_header(split_fields(F.col("line"), lay.sep))).alias("pos", "name")
-        ).filter(F.col("name").isNotNull())
-        for r in hdr.groupBy("source", "name").agg(F.min("pos").alias("pos")).orderBy("source", "pos", "name").collect():
+    for header in headers:
+        names = header.select("source", F.posexplode("header").alias("pos", "name")).filter(F.col("name").isNotNull())
+        for r in names.groupBy("source", "name").agg(F.min("pos").alias("pos")).orderBy("source", "pos", "name").collect():
             out[r["source"]].append(r["name"])
     return out
 
 
-def write_bronze_tables(lines: DataFrame, path: str, sources: list[str] | None = None) -> list[str]:
-    """Write each source's files as one all-text table ``{path}/{source}``.
+def write_bronze_tables(rows: DataFrame, path: str) -> list[str]:
+    """Write each source's stored data lines as one all-text table ``{path}/{source}``.
 
-    Columns are the sanitised header names found in the source's files (a file
-    without a column gives NULLs there), after ``file_name``, ``loaded_at`` and
-    ``line_no``. Each table is replaced as a whole. Returns the sources written.
+    Columns are ``id`` (the line's), ``file_name`` and ``line_no``, the sanitised header
+    names found in the source's files (a file without a column gives NULLs there), and
+    ``created_at``, the file's load time. Each table is replaced as a whole; those of
+    other sources stay. Returns the sources written.
     """
-    srcs = sources or sorted(r[0] for r in lines.select("source").distinct().collect())
-    names = source_columns(lines, srcs)
+    sources = sorted(r[0] for r in rows.select("source").distinct().collect())
+    names = source_columns(rows, sources)
 
-    def writer(src: str):
-        rows = read_csv_source(lines, src, names[src])
-        return lambda: rows.drop("source").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{src}")
+    def writer(source: str):
+        own = {"id", "file_name", "line_no", "created_at"}
+        cells = [field(c).alias(f"col_{c}" if c in own else c) for c in names[source]]
+        table = rows.filter(F.col("source") == source).select(row_id("line_id").alias("id"), "file_name", "line_no", *cells, F.col("loaded_at").alias("created_at"))
+        return lambda: table.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{source}")
 
-    run_jobs({src: writer(src) for src in srcs})
-    return srcs
+    run_jobs({source: writer(source) for source in sources})
+    return sources
 
 
 def cells(lines: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """Every data cell of every landed file: ``source, file_name, line_no, column,
     value``, each source framed by :func:`layout_for`."""
     srcs = sources or [r[0] for r in lines.select("source").distinct().collect()]
-    groups: dict[CsvLayout, list[str]] = {}
-    for s in srcs:
-        groups.setdefault(layout_for(s), []).append(s)
+    groups = {None: srcs} if "fields" in lines.columns else by_layout(srcs)
     frames = []
     for lay, group in groups.items():
         parsed = parse_files(lines, group, lay)

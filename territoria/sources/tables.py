@@ -11,20 +11,25 @@ def read_seed(spark: SparkSession, path: str, schema: str, sep: str = ",") -> Da
     return spark.read.schema(schema).option("header", True).option("sep", sep).option("enforceSchema", True).csv(path)
 
 
-def with_bronze_columns(df: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """``id`` and ``created_at`` in front of the columns. The id comes from the
-    row's input file and its position in it, so it is unique and the same when
-    the same files are loaded again; ``created_at`` is the load time."""
-    pos = F.monotonically_increasing_id()
-    ident = F.xxhash64(F.input_file_name(), F.spark_partition_id(), pos)
-    created = loaded_at if loaded_at is not None else F.current_timestamp().cast("timestamp_ntz")
-    return df.select(ident.alias("id"), *df.columns, created.alias("created_at"))
-
-
-def write_bronze(df: DataFrame, path: str, append: bool = False, comments: dict[str, str] | None = None) -> None:
-    """Write a bronze table (``id`` and ``created_at`` added), replacing it unless
-    ``append``. Column comments are kept in the table's schema metadata."""
-    out = with_bronze_columns(df)
+def row_id(*keys: str) -> Column:
+    """Text id from key columns whose values hold no colon: unique where the keys are,
+    and the same whenever the row is loaded again, in any order and partitioning."""
+    return F.concat_ws(":", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+
+
+def bronze_rows(df: DataFrame, key: list[str], created_at: Column | None = None) -> DataFrame:
+    """``id`` in front of the columns, made of ``key`` (see :func:`row_id`), and
+    ``created_at`` behind them: by default the time of the load."""
+    created = created_at if created_at is not None else F.current_timestamp().cast("timestamp_ntz")
+    return df.select(row_id(*key).alias("id"), *df.columns, created.alias("created_at"))
+
+
+def write_bronze(
+    df: DataFrame, path: str, key: list[str], created_at: Column | None = None, append: bool = False, comments: dict[str, str] | None = None
+) -> None:
+    """Write a bronze table (see :func:`bronze_rows`), replacing it unless ``append``.
+    Column comments are kept in the table's schema metadata."""
+    out = bronze_rows(df, key, created_at)
     if comments:
         out = out.select(*[F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(c) for c in out.columns])
     out.write.mode("append" if append else "overwrite").parquet(path)

@@ -134,7 +134,7 @@ def test_seed_bronze_and_export_round_trip(spark, tmp_path):
     seed.write_text("code;libelle;rang\n01;Ain;1\n2A;Corse-du-Sud;2\n07;Ardèche;\n", encoding="utf-8")
     df = read_seed(spark, str(seed), "code string, libelle string, rang int", sep=";")
     assert sorted(tuple(r) for r in df.collect()) == [("01", "Ain", 1), ("07", "Ardèche", None), ("2A", "Corse-du-Sud", 2)]
-    write_bronze(df, str(tmp_path / "bronze"), comments={"code": "department code"})
+    write_bronze(df, str(tmp_path / "bronze"), ["code"], comments={"code": "department code"})
     bronze = spark.read.parquet(str(tmp_path / "bronze"))
     assert bronze.columns == ["id", "code", "libelle", "rang", "created_at"]
     assert bronze.select("id").distinct().count() == 3

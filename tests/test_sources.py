@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from territoria.plans.ingest import load_json_records
+from territoria.plans.ingest import load_bronze_tables, load_csv_files, load_json_records
 from territoria.plans.politics import leaning_labels
 from territoria.plans.tables import read, run_folder
 from territoria.sources.csv_text import parse_files
@@ -74,3 +74,52 @@ def test_jobs_store_what_they_return(spark, data_dir):
     assert records.count() == stored.count() == load_records(read(spark, folder, "landing_pages")).count()
     labels = leaning_labels(spark, folder)
     assert labels.exceptAll(spark.read.parquet(f"{run_folder(spark, folder, 'tables')}/seed/leanings")).isEmpty()
+
+
+def reload(spark, folder, out, **tables):
+    """Write the tables to ``folder`` and load them to ``out``; the stored rows by table."""
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    report = {(r.source, r.format): r for r in load_bronze_tables(spark, folder, out).collect()}
+    json_rows = spark.read.parquet(f"{out}/json")
+    csv_rows = {s: spark.read.parquet(f"{out}/csv/tables/{s}") for s, f in report if f == "csv"}
+    return report, json_rows, csv_rows
+
+
+def test_bronze_rows_keep_their_ids_when_loaded_again(spark, data_dir, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    pages, lines = (read(spark, f"{data_dir}/odd", t) for t in ("landing_pages", "csv_lines"))
+    report, records, tables = reload(spark, folder, out, landing_pages=pages, csv_lines=lines)
+    assert all(r.n_rows == r.n_ids > 0 for r in report.values())
+    ids = {r.id: (r.source, r.record, r.created_at) for r in records.collect()}
+    elus = {r.id: r for r in tables["elus"].collect()}
+    fetched = {r.page_id: r.fetched_at for r in pages.collect()}
+    assert all(created == fetched[int(i.split(":")[0])] for i, (_, _, created) in ids.items())
+
+    # the same rows in another order and partitioning, and one source less
+    again = lines.filter("source != 'menages'").repartition(5, "line").sortWithinPartitions("line")
+    report, records, tables = reload(spark, folder, out, landing_pages=pages.repartition(3, "url"), csv_lines=again)
+    assert ids == {r.id: (r.source, r.record, r.created_at) for r in records.collect()}
+    assert elus == {r.id: r for r in tables["elus"].collect()}
+    assert ("menages", "csv") not in report
+    assert spark.read.parquet(f"{out}/csv/tables/menages").count() > 0
+
+
+def test_csv_cells_stand_under_their_header(spark, tmp_path):
+    files = {
+        "f1": ("s", ["Nom;Prix (€);Nom;;1er", "a;1;x;y;z", '"b;""c""";;x']),
+        "f2": ("s", ["Prix (€);Nom", "2;d"]),
+        "f3": ("emploi_demandeur_regions", ["", "", "t", "Mois;Janvier 2022", "R 01;1 234", "end", "", "source"]),
+        "f4": ("s", ["Nom"]),
+    }
+    rows = [(s, f, n, line) for f, (s, text) in files.items() for n, line in enumerate(text, 1)]
+    lines = spark.createDataFrame(rows, "source string, file_name string, line_no int, line string").coalesce(1)
+    lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*", F.lit("2024-01-01").cast("timestamp_ntz").alias("loaded_at"))
+    lines.write.parquet(f"{tmp_path}/csv_lines.parquet")
+    got = {(r.file_name, r.line_no, r.column, r.value) for r in load_csv_files(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert got == {
+        ("f1", 2, "nom", "a"), ("f1", 2, "prix", "1"), ("f1", 2, "col_1er", "z"),
+        ("f1", 3, "nom", 'b;"c"'), ("f1", 3, "prix", None), ("f1", 3, "col_1er", None),
+        ("f2", 2, "prix", "2"), ("f2", 2, "nom", "d"),
+        ("f3", 5, "mois", "R 01"), ("f3", 5, "janvier_2022", "1 234"),
+    }
