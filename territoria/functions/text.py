@@ -56,7 +56,7 @@ def sanitize_name(col: Column | str, max_len: int = 63) -> Column:
     """
     # one chain with no branch, so the cleaning appears once in the plan;
     # removing every non-word character also removes what folding left non-ASCII
-    c = F.replace(fold_accents(col), F.lit(" "), F.lit("_"))
+    c = F.translate(fold_accents(col), " ¹²³", "_123")
     c = F.regexp_replace(c, r"[^A-Za-z0-9_]", "")
     c = F.regexp_replace(c, r"^_+|_+$", "")
     c = F.regexp_replace(c, r"^(?=[^A-Za-z])", "col_")

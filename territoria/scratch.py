@@ -31,3 +31,18 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     finally:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def batches_of(spark: SparkSession, megabytes: int) -> Iterator[None]:
+    """Within the block, jobs send about so many megabytes at once to Python, however
+    large single rows are. It holds for jobs that run in the block, not for those planned there."""
+    names = {"spark.sql.execution.arrow.maxBytesPerBatch": str(megabytes << 20), "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
