@@ -128,6 +128,11 @@ def upsert_cube_records(spark: SparkSession, base: str) -> DataFrame:
     return cur.select("source", "geo", "time_period", "dims", "value", "id", "created_at")
 
 
+def cube_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Published statistics whose value a later load changed, with the first and the latest value."""
+    return cube.revisions(cube.parse_cube_records(read(spark, base, "cube_records")))
+
+
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 

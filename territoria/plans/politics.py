@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.functions.codes import COMMUNE, DEPARTEMENT, REGION, repair_code
+from territoria.functions.codes import COMMUNE, DEPARTEMENT, REGION, repair_code, territory_key
+from territoria.operators.setops import stack_levels
+from territoria.plans.common import current_communes
 from territoria.plans.tables import read, run_folder
 from territoria.sources.csv_text import read_csv_source
 from territoria.sources.tables import materialize
@@ -71,3 +73,24 @@ def build_elected_leaders(lines: DataFrame, leanings: DataFrame) -> DataFrame:
 def elected_leaders(spark: SparkSession, base: str) -> DataFrame:
     """Mayors and council presidents with their political leaning, defaulting to 'Non connu'."""
     return build_elected_leaders(read(spark, base, "csv_lines"), read(spark, base, "leanings"))
+
+
+def build_territory_leaders(leaders: DataFrame, communes: DataFrame, admin_units: DataFrame) -> DataFrame:
+    """Directory of territories and their leaders, from the rows of :func:`build_elected_leaders`.
+
+    The current communes, departments and regions are stacked with their level, and one
+    join on level and code names every leader's territory. A territory without a leader
+    keeps a row, as does a leader whose code is missing or names no territory.
+    """
+    units = admin_units.filter(F.col("type").isin(DEPARTEMENT, REGION)).distinct()
+    territories = stack_levels([
+        current_communes(communes).select(F.lit(COMMUNE).alias("niveau"), F.col("code").alias("codgeo"), F.col("nom").alias("territoire")),
+        units.select(F.col("type").alias("niveau"), territory_key("type", "code").alias("codgeo"), F.col("intitule").alias("territoire")),
+    ])
+    joined = leaders.join(territories, ["niveau", "codgeo"], "full")
+    return joined.select("codgeo", "niveau", "territoire", "nom", "prenom", "fonction", "nuance")
+
+
+def territory_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """Who leads each commune, department and region, with the territories that have no known leader."""
+    return build_territory_leaders(elected_leaders(spark, base), read(spark, base, "communes"), read(spark, base, "admin_units"))

@@ -9,9 +9,12 @@ loaded with a load time. The record key is the source, the territory id
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from territoria.functions.codes import split_geo_id
 from territoria.functions.jsonx import INVALID_NUMBER_TEXT
@@ -41,10 +44,14 @@ def parse_cube_records(records: DataFrame) -> DataFrame:
 
     Returns ``id, source, geo, vintage, level, code, time_period, dimensions
     (map), dims, value_text, value, created_at``. The JSON is parsed once, into
-    only the fields read.
+    only the fields read; large decimals, which that puts in scientific notation, are
+    parsed again to keep their digits.
     """
     p = F.from_json(F.col("data"), CUBE_SCHEMA)
-    parsed = records.select("id", "source", "created_at", p["dimensions"].alias("dimensions"), p["measures"]["OBS_VALUE_NIVEAU"]["value"].alias("value_text"))
+    text = p["measures"]["OBS_VALUE_NIVEAU"]["value"]
+    digits = F.try_variant_get(F.try_parse_json("data"), "$.measures.OBS_VALUE_NIVEAU.value", "string")
+    text = F.when(text.rlike(r"^-?[\d.]+E\d+$"), digits).otherwise(text)
+    parsed = records.select("id", "source", "created_at", p["dimensions"].alias("dimensions"), text.alias("value_text"))
     geo = F.col("dimensions")["GEO"]
     vintage, level, code = split_geo_id(geo)
     return parsed.select(
@@ -69,6 +76,31 @@ def current_records(parsed: DataFrame) -> DataFrame:
     return best_per_key(parsed, KEY, [F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last()])
 
 
+def revisions(parsed: DataFrame) -> DataFrame:
+    """Record keys whose value a later load changed, with their first and latest value.
+
+    Loads of a key count in the order of their time, then id; repeats within one load count
+    once, and NULL is a value like any other. Most keys never change, so two aggregations
+    find those that do, and only their loads are put in order.
+    """
+    loads = parsed.groupBy(*KEY, "value", "created_at").agg(F.max("id").alias("id"))
+    values = F.count("value")
+    changed = loads.groupBy(*KEY).agg((F.min("value") != F.max("value")).alias("differ"), ((values > 0) & (values < F.count("*"))).alias("gaps"))
+    changed = changed.filter("differ OR gaps").select(*[F.col(k).alias(f"_{k}") for k in KEY])
+    loads = loads.join(changed, reduce(and_, [loads[k].eqNullSafe(changed[f"_{k}"]) for k in KEY]), "left_semi")
+
+    before = F.lag(F.struct("value")).over(Window.partitionBy(*KEY).orderBy("created_at", "id"))
+    loads = loads.withColumn("before", before)
+    change = F.col("before").isNotNull() & ~F.col("value").eqNullSafe(F.col("before.value"))
+    order = F.struct("created_at", "id")
+    return loads.withColumn("change", change).groupBy(*KEY).agg(
+        F.min_by("value", order).alias("first_value"),
+        F.max_by("value", order).alias("last_value"),
+        F.count_if("change").alias("n_changes"),
+        F.max(F.when(F.col("change"), F.col("created_at"))).alias("last_changed"),
+    )
+
+
 def current_cube(records: DataFrame, sources: list[str] | str | None = None) -> DataFrame:
     """Current parsed records, optionally of some sources (filter pushed to the scan)."""
     if sources is not None:
@@ -167,26 +199,29 @@ def flatten_keys(records: DataFrame, roots: tuple[str, ...] = ("dimensions", "me
     root with ``_`` (``measures_OBS_VALUE_NIVEAU_value``); ``types`` are the
     sorted distinct JSON types seen there among ``string``, ``number``,
     ``boolean`` and ``null``; ``n_rows`` counts records holding the leaf. Every
-    record is scanned. Objects are expanded level by level into (path, value)
-    rows, at most ``max_depth`` keys below the root; counts use map-side
-    aggregation, so no record set is gathered in one task.
+    record is scanned, and those of a source that have the same keys and types are
+    counted together. Only the one with the least ``id`` among them is expanded, level by
+    level, at most ``max_depth`` keys below the root.
     """
-    v = F.from_json(F.col("data"), "variant")
-    df = records.select(
+    shapes = records.select("source", "id", F.schema_of_variant(F.try_parse_json("data")).alias("shape"))
+    shapes = shapes.groupBy("source", "shape").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    v = F.try_parse_json("data")
+    df = records.select("id", "data").join(shapes, "id").select(
         "source",
-        F.explode(F.array(*[F.struct(F.lit(r).alias("path"), F.try_variant_get(v, f"$.{r}", "variant").alias("val")) for r in roots])).alias("n"),
-    ).select("source", "n.path", "n.val", F.lit(0).alias("depth"))
+        "n",
+        F.explode(F.array(*[F.struct(F.lit(r).alias("path"), F.try_variant_get(v, f"$.{r}", "variant").alias("val")) for r in roots])).alias("r"),
+    ).select("source", "n", "r.path", "r.val", F.lit(0).alias("depth"))
     df = df.filter(F.coalesce(F.schema_of_variant(F.col("val")).startswith("OBJECT"), F.lit(False)))
 
     def is_object(c: Column) -> Column:
         return F.coalesce(F.schema_of_variant(c).startswith("OBJECT"), F.lit(False))
 
-    # one generator per step, all in the same stage: the records are scanned once
     for _ in range(max_depth):
         children = F.when(is_object(F.col("val")), F.try_variant_get(F.col("val"), "$", "map<string,variant>"))
-        df = df.select("source", "path", "val", "depth", F.explode_outer(children).alias("k", "child"))
+        df = df.select("source", "n", "path", "val", "depth", F.explode_outer(children).alias("k", "child"))
         df = df.select(
             "source",
+            "n",
             F.when(F.col("k").isNotNull(), F.concat_ws("_", "path", "k")).otherwise(F.col("path")).alias("path"),
             F.when(F.col("k").isNotNull(), F.col("child")).otherwise(F.col("val")).alias("val"),
             (F.col("depth") + F.col("k").isNotNull().cast("int")).alias("depth"),
@@ -195,5 +230,5 @@ def flatten_keys(records: DataFrame, roots: tuple[str, ...] = ("dimensions", "me
     leaves = df.filter((F.col("depth") > 0) & ~typ.startswith("OBJECT") & ~typ.startswith("ARRAY"))
     return leaves.groupBy("source", "path").agg(
         F.array_sort(F.collect_set(_json_type(F.col("val")))).alias("types"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("n").alias("n_rows"),
     )

@@ -31,6 +31,9 @@ QUERIES = {
     "summarize_run": ingest.summarize_run,
     "land_raw_pages": ingest.land_raw_pages,
     "check_source_freshness": ingest.check_source_freshness,
+    "territory_leaders": politics.territory_leaders,
+    "cube_revisions": ingest.cube_revisions,
+    "hiring_details": employment.hiring_details,
     "extract_all_sources": extract.extract_all_sources,
     "upsert_cube_records": ingest.upsert_cube_records,
     "municipal_population": population.municipal_population,

@@ -11,6 +11,7 @@ from territoria.plans.ingest import load_bronze_tables, load_csv_files, load_jso
 from territoria.plans.politics import leaning_labels
 from territoria.plans.tables import read, run_folder
 from territoria.sources.csv_text import parse_files
+from territoria.sources.cube import flatten_keys, parse_cube_records
 from territoria.sources.json_pages import failed_pages, load_records
 
 PAGES = {
@@ -123,3 +124,27 @@ def test_csv_cells_stand_under_their_header(spark, tmp_path):
         ("f2", 2, "prix", "2"), ("f2", 2, "nom", "d"),
         ("f3", 5, "mois", "R 01"), ("f3", 5, "janvier_2022", "1 234"),
     }
+
+
+def test_cube_leaves_are_found_in_every_shape(spark):
+    rows = [
+        {"dimensions": {"GEO": "a", "N": 1}, "measures": {"M": {"value": 1.5}}},
+        {"dimensions": {"GEO": "b", "N": 2}, "measures": {"M": {"value": 12345.75}}},
+        {"dimensions": {"GEO": None, "N": "x"}, "measures": {"M": {"value": True, "deep": {"er": {"est": {"out": {"of": 1}}}}}}},
+        {"dimensions": {"GEO": {}, "list": [1]}, "measures": 5, "other": 1},
+    ]
+    data = [(i, source, json.dumps(r)) for source in ("s", "t") for i, r in enumerate([*rows, *rows[:1]], 10 * (source == "t"))] + [(99, "s", "no JSON")]
+    records = spark.createDataFrame(data, "id long, source string, data string")
+    got = {r.path: (r.types, r.n_rows) for r in flatten_keys(records).filter("source = 's'").collect()}
+    assert got == {
+        "dimensions_GEO": (["null", "string"], 4),
+        "dimensions_N": (["number", "string"], 4),
+        "measures_M_value": (["boolean", "number"], 4),
+    }
+
+
+def test_cube_values_keep_their_text(spark):
+    values = {"12345678.5": ("12345678.5", 12345678.5), "41": ("41", 41.0), '"1,5"': ("1,5", 1.5), '"NA"': ("NA", None), "null": (None, None), "-0.25": ("-0.25", -0.25)}
+    data = [(i, "s", f'{{"dimensions": {{"GEO": "2025-COM-01001"}}, "measures": {{"OBS_VALUE_NIVEAU": {{"value": {v}}}}}}}') for i, v in enumerate(values)]
+    records = spark.createDataFrame(data, "id long, source string, data string").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    assert [(r.value_text, r.value) for r in parse_cube_records(records).orderBy("id").collect()] == list(values.values())
