@@ -58,7 +58,8 @@ def counted(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Sorted distinct columns of ``rows``, with the sum of their ``counts``."""
     if not rows.shape[1]:
         return rows, counts
-    order = np.lexsort(rows[::-1])
+    pairs = rows[0::2] << 32 | rows[1::2]  # word numbers fit in 32 bits, so two are compared at once
+    order = np.lexsort(pairs[::-1])
     rows, counts = rows[:, order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)]))
     return rows[:, first], np.add.reduceat(counts, first)
