@@ -29,6 +29,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 # Parts that a source's documents are dealt to, so that no task adds up a whole source.
 PARTS = 4096
 SLOTS_AT_ONCE = 100_000
+SLOTS_PER_TASK = 1_000_000
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = MOST_REPEATS) -> np.ndarray:
@@ -135,7 +136,7 @@ def mix_sources(
     starts = np.cumsum(counts, axis=0) - counts
     drawn = [(shard, i, int(starts[shard, i]), int(counts[shard, i])) for shard, i in zip(*np.nonzero(counts))]
     drawn = spark.createDataFrame([tuple(map(int, row)) for row in drawn], "shard int, number int, begin long, n long")
-    drawn = drawn.join(numbered.select("number", "blocks"), "number").repartition(SHARDS, "shard", "number")
+    drawn = drawn.join(numbered.select("number", "blocks"), "number").repartition(int(8 + slots.sum() // SLOTS_PER_TASK), "shard", "number")
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(SLOTS_AT_ONCE).cast("long")))
     taken = drawn.withColumn("part", parts).select(
         "shard", "number", "blocks", F.explode(F.sequence(F.col("begin") + F.col("part"), F.col("begin") + F.least("n", F.col("part") + SLOTS_AT_ONCE) - 1)).alias("slot")
@@ -149,7 +150,8 @@ def mix_sources(
     start = F.greatest(F.col("block") * BLOCK_WORDS - F.col("first"), F.lit(0))
     end = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("first"), F.col("size"))
     cut = cut.select("number", "source", "first", "block", start.alias("start"), (end - start).alias("length"))
-    spans = taken.join(cut, ["number", "block"]).select("shard", "slot", "source", "first", "start", "length")
+    # Spark sees the few rows that the slots are made from, and would broadcast them all
+    spans = taken.join(cut.hint("merge"), ["number", "block"]).select("shard", "slot", "source", "first", "start", "length")
     return streams.drop("number", "blocks"), spans
 
 
