@@ -94,25 +94,66 @@ def texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
     yield from ((lang, b"\n".join(texts)) for lang, texts in waiting.items())
 
 
+def phrase_batch(lang: str, words: pa.Array, rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """``lang, phrase, n`` of phrases given by their words' numbers."""
+    texts = [words.take(pa.array(row - 1)).cast(pa.binary()) for row in rows]
+    phrases = pc.binary_join_element_wise(*texts, b" ").cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang, phrase, n``: how often each word occurs. ``texts`` has ``lang`` and ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in texts_by_language(batches):
             words, ids = word_ids(text)
-            counts = np.bincount(ids, minlength=len(words) + 1)[1:]
-            seen = np.flatnonzero(counts)
-            names = words.take(pa.array(seen)).cast(pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), names, pa.array(counts[seen])], ["lang", "phrase", "n"])
+            counts = np.bincount(ids, minlength=len(words) + 1)
+            seen = np.flatnonzero(counts[1:]) + 1
+            yield phrase_batch(lang, words, seen[None], counts[seen])
+
+    return map_texts(texts, run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def count_chains(texts: DataFrame, frequent: dict[str, list[str]]) -> DataFrame:
+    """``lang, phrase, n`` of the phrases of two and more words, but fewer than ``MAX_WORDS``,
+    that are made of ``frequent`` words alone. No other phrase can be as frequent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in texts_by_language(batches):
+            words, ids = word_ids(text)
+            known = np.concatenate([[False], pc.is_in(words, pa.array([w.encode() for w in frequent.get(lang, [])], words.type)).to_numpy(False)])
+            rows = suffixes(np.where(known[ids], ids, 0))
+            for length in range(2, MAX_WORDS):
+                chains = np.where(np.arange(MAX_WORDS)[:, None] < length, rows[:, rows[length - 1] > 0], 0)
+                chains, counts = counted(chains, np.ones(chains.shape[1], np.int64))
+                yield phrase_batch(lang, words, chains[:length], counts)
 
     return map_texts(texts, run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def prefix_lengths(rows: np.ndarray, words: pa.Array, frequent: list[str]) -> np.ndarray:
+    """How many of its first words say where each suffix goes: one more than the longest
+    ``frequent`` phrase it begins with."""
+    lengths, node = np.ones(rows.shape[1], np.int64), np.zeros(rows.shape[1], np.int64)
+    open_, nodes = np.ones(rows.shape[1], bool), {(): 0}
+    phrases = [tuple(p.encode().split(b" ")) for p in frequent]
+    names = sorted({w for p in phrases for w in p})
+    number = {w: i + 1 for w, i in zip(names, pc.index_in(pa.array(names, words.type), words).to_pylist()) if i is not None}
+    for k in range(MAX_WORDS - 1):
+        here = sorted((nodes[p[:k]] << 32 | number[p[k]], p) for p in phrases if len(p) == k + 1 and p[:k] in nodes and p[k] in number)
+        if not here:
+            break
+        nodes = {p: i for i, (_, p) in enumerate(here)}
+        keys, key = np.array([key for key, _ in here]), node << 32 | rows[k]
+        node = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        open_ &= keys[node] == key
+        lengths += open_
+    return lengths
+
+
 def deal_suffixes(texts: DataFrame, groups: dict[str, int], frequent: dict[str, list[str]]) -> DataFrame:
     """The suffixes of all texts in packed form, by ``lang`` and ``part``.
 
     Suffixes that begin with the same word go to the same one of the language's
-    ``groups``. Those of its ``frequent`` words, too many for one task, are dealt out by
-    all their words.
+    ``groups``. Where a beginning is ``frequent``, too much for one task, one more word decides.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in texts_by_language(batches):
@@ -120,10 +161,9 @@ def deal_suffixes(texts: DataFrame, groups: dict[str, int], frequent: dict[str,
             rows = suffixes(ids)
             rows, counts = counted(rows, np.ones(rows.shape[1], np.int64))
             codes = np.array([0, *map(zlib.crc32, words.to_pylist())], np.uint64)
-            split = np.concatenate([[False], pc.is_in(words, pa.array([w.encode() for w in frequent.get(lang, [])], pa.large_binary())).to_numpy(False)])
-            mixed = codes[rows[0]]
+            lengths, mixed = prefix_lengths(rows, words, frequent.get(lang, [])), codes[rows[0]]
             for k in range(1, MAX_WORDS):
-                mixed = np.where(split[rows[0]], mixed * np.uint64(0x9E3779B97F4A7C15) + codes[rows[k]], mixed)
+                mixed = np.where(lengths > k, mixed * np.uint64(0x9E3779B97F4A7C15) + codes[rows[k]], mixed)
             part = ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(groups[lang])).astype(np.int64)
             order = np.argsort(part, kind="stable")
             rows, counts, part = rows[:, order], counts[order], part[order]
@@ -139,8 +179,8 @@ def count_group(table: pa.Table, frequent: dict[str, list[str]], min_count: int)
     """Counts of the phrases of two words and more in one group's suffixes.
 
     The suffixes are sorted into one subtree; a phrase's count is the total of the leaves
-    below it. Phrases under ``min_count`` are left out, but for those that other groups
-    may hold too.
+    below it. Left out are phrases under ``min_count`` and the ``frequent`` ones, whose
+    suffixes lie in several groups.
     """
     lang = table.column("lang")[0].as_py()
     parts = [unpack(n.as_py(), p.as_py()) for n, p in zip(table.column("names"), table.column("planes"))]
@@ -150,18 +190,14 @@ def count_group(table: pa.Table, frequent: dict[str, list[str]], min_count: int)
         rows.append(np.concatenate([[0], ids[start : start + len(words)]])[suffix])
         start += len(words)
     rows, counts = counted(np.concatenate(rows, axis=1), np.concatenate([c for _, _, c in parts]))
-    words = coded.dictionary
-    shared = np.concatenate([[False], pc.is_in(words, pa.array([w.encode() for w in frequent.get(lang, [])], pa.binary())).to_numpy(False)])
-    phrases, totals = [], []
+    batches = []
     for length in range(2, MAX_WORDS + 1):
         first = np.flatnonzero(np.concatenate([[True], (rows[:length, 1:] != rows[:length, :-1]).any(axis=0)]))
-        total, nodes = np.add.reduceat(counts, first), rows[:length, first]
-        kept = (nodes[-1] > 0) & ((total >= min_count) | (shared[nodes[0]] & (length < MAX_WORDS)))
-        texts = [words.take(pa.array(word[kept] - 1)) for word in nodes]
-        phrases.append(pc.binary_join_element_wise(*texts, b" ").cast(pa.string()))
-        totals.append(total[kept])
-    found = pa.chunked_array(phrases)
-    return pa.table({"lang": pa.array([lang] * len(found), pa.string()), "phrase": found, "n": np.concatenate(totals)})
+        totals, nodes = np.add.reduceat(counts, first), rows[:length, first]
+        kept = (nodes[-1] > 0) & (totals >= min_count)
+        batches.append(phrase_batch(lang, coded.dictionary, nodes[:, kept], totals[kept]))
+    found = pa.Table.from_batches(batches)
+    return found.filter(pc.invert(pc.is_in(found.column("phrase"), pa.array(frequent.get(lang, []), pa.string()))))
 
 
 def count_phrases(docs: DataFrame, keep: Callable[[DataFrame], DataFrame], min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -171,21 +207,28 @@ def count_phrases(docs: DataFrame, keep: Callable[[DataFrame], DataFrame], min_c
     ``lang, n``, the number of words of each language. Words have A to Z in lower case; no
     phrase crosses a punctuation mark or a line's end. Null texts are empty, null languages ``und``.
 
-    The driver holds one row for each language, and the words too frequent for one task: with
-    ``n`` words in all, there are fewer than ``n / GROUP_SUFFIXES`` of them.
+    The driver holds one row for each language, and the phrases too frequent for one task: with
+    ``n`` words in all, fewer than ``2 n / GROUP_SUFFIXES`` of each length.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
     words = keep(count_words(texts))
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     groups = {r.lang: 1 + 2 * r.n // GROUP_SUFFIXES for r in sizes.collect()}
+
+    too_many = F.col("n") > GROUP_SUFFIXES // 2
     frequent: dict[str, list[str]] = {}
-    for r in words.filter(F.col("n") > GROUP_SUFFIXES // 2).collect():
+    for r in words.filter(too_many).collect():
         frequent.setdefault(r.lang, []).append(r.phrase)
+    counts = words
+    if frequent:
+        chains = keep(count_chains(texts, frequent).filter(too_many))
+        counts = words.union(chains)
+        for r in chains.collect():
+            frequent[r.lang].append(r.phrase)
 
     dealt = deal_suffixes(texts, groups, frequent).groupBy("lang", "part")
     longer = dealt.applyInArrow(lambda table: count_group(table, frequent, min_count), "lang string, phrase string, n long")
-    counts = longer.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).union(words).filter(F.col("f") >= min_count)
-    return keep(counts), sizes
+    return keep(counts.union(longer).filter(F.col("n") >= min_count).withColumnRenamed("n", "f")), sizes
 
 
 def _joined(words: str, start: int | str, length: int | str) -> str:
