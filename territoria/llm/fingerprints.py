@@ -107,7 +107,8 @@ def find_similar(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, b
         first = F.when(F.bit_count(differ.bitwiseAND(long(m))) <= radius // blocks, F.lit(t)).otherwise(first)
     # A pair that meets in several tables counts in the first of them.
     near = (F.bit_count(differ) <= radius) & (first == index["slot.table"])
-    pairs = index.join(asked, (index["slot.table"] == asked["slot.table"]) & (index["slot.key"] == asked["slot.key"]) & near)
+    # Each query is asked for in hundreds of variants, far more than Spark expects when it plans a broadcast.
+    pairs = index.join(asked.hint("merge"), (index["slot.table"] == asked["slot.table"]) & (index["slot.key"] == asked["slot.key"]) & near)
     return pairs.select(F.col("asked").alias("fingerprint"), "found", F.bit_count(differ).alias("bits"), "rows")
 
 
@@ -146,11 +147,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = store(edited_fingerprints(read(spark, folder, "documents")))
     asks = F.col("doc_id") % 50 == 0
-    similar = count_similar(found, found.filter(asks), NEAR_COPY_BITS).withColumn("slot", F.lit(0).cast("long"))
-    # Rows that ask nothing keep their own slot, which spreads them evenly over the join.
-    found = found.withColumn("slot", F.when(asks, F.lit(0)).otherwise(F.col("doc_id")))
+    similar = count_similar(found, found.filter(asks), NEAR_COPY_BITS)
+    # only the rows that ask are joined
+    others = found.filter(~F.coalesce(asks, F.lit(False))).withColumn("similar", F.lit(None).cast("long"))
+    found = found.filter(asks).join(similar, "fingerprint", "left").unionByName(others)
     text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return found.join(similar, ["fingerprint", "slot"], "left").select(
+    return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",

@@ -24,10 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import map_texts, read, store, whole_text, without
+from territoria.llm.common import free_name, map_texts, read, store, whole_text, without
 from territoria.llm.components import connected_components
 from territoria.llm.ngrams import ngram_sets
 
@@ -56,8 +56,13 @@ def text_sets(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), run, "doc_id long, ngrams array<long>")
 
 
+def text_key() -> Column:
+    """Hash that tells the texts of rows with one ``doc_id`` apart."""
+    return F.xxhash64(whole_text())
+
+
 def sampled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, the size ``n`` and a ``signature`` of its set of n-grams, and those ``sampled``.
+    """``doc_id`` and the text's ``key``, the size ``n`` and a ``signature`` of its set of n-grams, and those ``sampled``.
 
     Where the sample is too small to hold one n-gram of every set that may link,
     the whole set takes its place.
@@ -71,9 +76,12 @@ def sampled_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 some = [s[(s & 7) < SAMPLED] for s in sets]
                 some = [few if len(few) > len(s) * (100 - percent) // 100 else s for few, s in zip(some, sets, strict=True)]
                 marks = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array(marks, pa.binary()), lists(some)], ["doc_id", "n", "signature", "sampled"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int32()), pa.array(marks, pa.binary()), lists(some)],
+                    ["doc_id", "key", "n", "signature", "sampled"],
+                )
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), run, "doc_id long, n int, signature binary, sampled array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text(), text_key()), run, "doc_id long, key long, n int, signature binary, sampled array<long>")
 
 
 def link_rows(sets: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -162,19 +170,14 @@ def link_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("task").applyInPandas(multiply, "a long, b long")
 
 
-def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000) -> DataFrame:
-    """One row per document with the component of near copies it belongs to.
+def find_components(docs: DataFrame, size: int, percent: int, broadcast_rows: int) -> DataFrame:
+    """``doc_id, key, n`` of every row and the ``doc_id`` and ``key`` that come first in its component, as ``first``.
 
-    ``docs`` needs ``doc_id`` and ``text``. Two documents link when their sets of
-    ``size``-word n-grams have at least ``percent`` hundredths of their union in common.
-    Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id`` (the
-    smallest id that links lead to, its own included). Texts without words, or null,
-    have no n-grams and link with nothing. Rows that repeat an id are alike or
-    together in one component only if their texts are; rows without an id get
-    the component of their text's other copies, or null.
+    Links join rows by numbers of their own, so texts that share an id stay apart.
+    ``first`` is null for rows without n-grams; ids come before missing ones.
     """
-    known = store(sampled_sets(docs, size, percent))
-    rows = store(candidate_rows(known.filter("doc_id is not null"), percent))
+    known = store(sampled_sets(docs, size, percent).withColumn("row", F.monotonically_increasing_id()))
+    rows = store(candidate_rows(known.select(F.col("row").alias("doc_id"), "n", "signature", "sampled"), percent))
 
     entries = rows.select("doc_id", F.explode("rarest").alias("ngram"))
     hubs = entries.groupBy("ngram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("rows")).filter("rows > 1")
@@ -183,22 +186,45 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcas
     groups = store(rows.select("doc_id", "n").join(groups, "doc_id"))
 
     # The ids are broadcast while they are few, which leaves the other texts where they are.
-    wanted = groups.select("doc_id")
+    wanted = known.select("row", F.col("doc_id").alias("_id"), "key").join(groups.select(F.col("doc_id").alias("row")), "row", "left_semi")
     wanted = F.broadcast(wanted) if groups.count() <= broadcast_rows else wanted
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).join(wanted, "doc_id", "left_semi")
-    links = link_blocks(groups, text_sets(texts, size), percent)
-    linked = connected_components(links)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"), text_key().alias("text_key"))
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("key"))).select(F.col("row").alias("doc_id"), "text")
+    linked = connected_components(link_blocks(groups, text_sets(texts, size), percent))
 
     component = rows.select("signature", F.col("doc_id").alias("node")).join(linked, "node", "left").select("signature", F.coalesce("component", "node").alias("component"))
-    return known.join(component, "signature", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key")
+    placed = store(known.select("signature", "doc_id", "key", "n", "row").join(component, "signature", "left").select("doc_id", "key", "n", F.coalesce("component", "row").alias("component")))
+    firsts = placed.filter("n > 0").groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("rows"))
+    # a row alone comes first itself, and only the others are looked up
+    firsts = firsts.filter("rows > 1").drop("rows")
+    return placed.join(firsts, "component", "left").select("doc_id", "key", "n", F.when(F.col("n") > 0, F.coalesce("first", order)).alias("first"))
+
+
+def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """One row per document with the component of near copies it belongs to.
+
+    ``docs`` needs ``doc_id`` and ``text``. Two documents link when their sets of
+    ``size``-word n-grams have at least ``percent`` hundredths of their union in common.
+    Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id`` (the
+    smallest id that links lead to, its own included). Texts without words, or null,
+    have no n-grams and link with nothing. Rows that repeat an id each follow their own
+    text; rows without an id get the component of their near copies, or null.
+    """
+    found = find_components(docs, size, percent, broadcast_rows)
+    return found.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one row, that of the smallest ``doc_id``, for each component of near copies."""
-    linked = link_near_copies(docs, size, percent)
-    return without(docs, linked.filter("doc_id != component_id"), ["doc_id"])
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The documents with one text, that of the smallest ``doc_id``, for each component of near copies.
+
+    Null and empty texts stay, as do repeats of a row that stays; different texts under one id are
+    different documents. Rows without an id give way to those with one. Columns stay as they are.
+    """
+    found = find_components(docs, size, percent, broadcast_rows)
+    dropped = found.filter(~F.struct("doc_id", "key").eqNullSafe(F.struct("first.doc_id", "first.key")) & F.col("first").isNotNull())
+    key = free_name(docs, "key")
+    return without(docs.withColumn(key, text_key()), dropped.select("doc_id", F.col("key").alias(key)), ["doc_id", key]).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

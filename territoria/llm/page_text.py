@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from territoria.llm.common import map_texts, read, store
 
-# Comments, declarations, whole elements without readable text, then tags (quoted attribute values may hold ">").
+# Comments, declarations, elements whose content is no markup, whole graphics and controls, then
+# tags (quoted attribute values may hold ">"). A graphic or control that closes itself, or is never
+# closed before the next of its kind, counts as a mere tag: what follows is not its content.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button|object|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"|<(svg|select|button|object|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<!/)>(?:(?!<\2\b).)*?</\2\s*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
     re.S | re.I,
 )
@@ -132,17 +135,17 @@ def read_containers(page: str) -> list[Container]:
         if m.start() > at:
             add(page[at : m.start()])
         at = m.end()
-        closes, tag = m[2], (m[3] or "").lower()
+        closes, tag = m[3], (m[4] or "").lower()
         if tag == "a":
             link = 0 if closes else 1
-        if tag in INLINE or not (tag or m[1]):
+        if tag in INLINE or not (tag or m[1] or m[2]):
             continue
         end_block(tag in ("h1", "h2"))
         inner.counts[3] += tag in HEADINGS and not closes
         if tag not in CONTAINERS:
             continue
         if not closes:
-            names = [(kind, a or b or c) for kind, a, b, c in NAMES.findall(m[4])]
+            names = [(kind, a or b or c) for kind, a, b, c in NAMES.findall(m[5])]
             classes = ".".join(sorted(set(re.sub(r"\d+", "", " ".join(name for _, name in names).lower()).split())))
             inner = Container(tag, f"{inner.path}/{tag}{'.' * bool(classes)}{classes}", is_aside(tag, names, inner), inner)
             found.append(inner)

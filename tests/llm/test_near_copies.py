@@ -69,6 +69,15 @@ def test_repeated_missing_and_no_rows(spark):
     assert link_near_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(1, one), (7, two), (7, one + " more"), (9, two + " more"), (7, "alone here"), (None, two + " less"), (5, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA).withColumnRenamed("component", "key")
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == sorted([("1", one), ("7", two), ("7", "alone here"), ("5", "None"), ("5", "")])
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(1).permutation(200).tolist()
     links = list(zip(order, order[1:], strict=False)) + [(500, 501), (7, 7), (None, 3)]

@@ -61,3 +61,19 @@ def test_title_and_lead_stay_with_the_body(spark):
     text = clean([TEXT[3:-4]])
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {0: f"Title Lead by A. Writer {text}", 1: f"Short {text}", 2: text, 3: text, 4: text}
+
+
+@pytest.mark.parametrize(
+    "heading",
+    [
+        '<h1>Title <svg class="i"/></h1>',
+        '<h1>Title <svg viewBox="0 0 1 1"><title>Icon</title><path d="M0"/></svg></h1>',
+        '<h1>Title</h1><button class="b">',
+        '<h1>Title</h1><object data="x"/>',
+        '<h1>Title</h1><select><option>One</option></select><math/><button>Go</button>',
+        '<svg/><button><h1>Title</h1><button>Go</button>',
+    ],
+)
+def test_graphics_and_controls_end_before_the_article(heading):
+    page = f"<html><body><div>{heading}<p>The whole article follows here, long enough to read.</p><svg><text>Label</text></svg><p>Its end.</p></div></body></html>"
+    assert clean(best_container(read_containers(page)).text) == "Title The whole article follows here, long enough to read. Its end."
