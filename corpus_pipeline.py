@@ -7,11 +7,12 @@ keeps, with their columns unchanged; the last one returns token sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import read, store
+from territoria.llm.common import free_name, read, store
 from territoria.llm.exact_copies import drop_exact_copies
 from territoria.llm.near_copies import drop_near_copies
 from territoria.llm.packing import pack_documents
@@ -21,16 +22,23 @@ from territoria.llm.toxicity import score_toxicity
 THRESHOLD = 0.3
 
 
+def filter_scored(docs: DataFrame, score: Callable[[DataFrame], DataFrame], test: Callable[[Column], Column]) -> DataFrame:
+    """The documents whose score passes ``test``, with their columns unchanged, one named ``score`` too."""
+    own = {c: free_name(docs, f"own_{c.lower()}") for c in docs.columns if c.lower() == "score"}
+    scored = score(docs.withColumnsRenamed(own)).filter(test(F.col("score"))).drop("score")
+    return scored.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)
+
+
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier lets pass."""
-    scored = score_toxicity(docs, read(spark, sf_dir, "labels"), F.lit(True), threshold=THRESHOLD)
-    return scored.filter(F.col("score") < THRESHOLD).select(*docs.columns)
+    labels = read(spark, sf_dir, "labels")
+    return filter_scored(docs, lambda d: score_toxicity(d, labels, F.lit(True), threshold=THRESHOLD), lambda score: score < THRESHOLD)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules let pass."""
-    scored = score_quality(docs, read(spark, sf_dir, "labels"), F.lit(True), threshold=THRESHOLD)
-    return scored.filter(F.col("score") >= THRESHOLD).select(*docs.columns)
+    labels = read(spark, sf_dir, "labels")
+    return filter_scored(docs, lambda d: score_quality(d, labels, F.lit(True), threshold=THRESHOLD), lambda score: score >= THRESHOLD)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
