@@ -5,14 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from territoria.session import shared_dir
 
-BATCH_BYTES = 8 << 20
-BATCH_ROWS = 2000
+BATCH_BYTES = 4 << 20
+BATCH_ROWS = 1000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,7 +74,13 @@ def map_texts(rows: DataFrame, run: Callable[[Iterator], Iterator], schema: Stru
     conf = rows.sparkSession.conf
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return rows.mapInArrow(run, schema)
+
+    def run_and_release(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        # the worker lives on for other tasks, and would keep what this one needed
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
