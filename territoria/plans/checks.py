@@ -10,11 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.functions.codes import BIG_CITIES, COMMUNE
+from territoria.functions.codes import BIG_CITIES, COMMUNE, repair_code
 from territoria.operators import quality
 from territoria.operators.aggregates import duplicate_keys
-from territoria.operators.joins import rows_with_repeated_key
-from territoria.operators.setops import symmetric_difference
+from territoria.operators.joins import remap_codes, rows_with_repeated_key
+from territoria.operators.setops import stack_levels, symmetric_difference
 from territoria.plans.geography import build_territory_hierarchy
 from territoria.plans.population import build_households, build_municipal_population
 from territoria.plans.tables import read, run_folder
@@ -166,3 +166,45 @@ def run_quality_suite(spark: SparkSession, base: str) -> DataFrame:
     The report and failing rows are written under the session's shared folder.
     """
     return write_quality_suite(spark, base, run_folder(spark, base, "quality"))
+
+
+# Columns of the landed files that hold commune codes, by source.
+CODE_COLUMNS = {
+    "taux_pauvrete_communes": ["codgeo"],
+    "salaire_median": ["codgeo"],
+    "menages": ["codgeo"],
+    "flux_domicile_travail": ["codgeo", "dclt"],
+    "eff_prive": ["code_commune"],
+    "logements_sociaux_communes": ["depcom"],
+    "elus": ["com_code"],
+    "candidats_municipales": ["code_officiel_commune"],
+}
+
+
+def build_commune_code_inventory(lines: DataFrame, records: DataFrame, communes: DataFrame, code_changes: DataFrame) -> DataFrame:
+    """Commune codes in the raw sources that the commune reference does not know.
+
+    One row per source, column and code: ``retired`` with the ``new_code`` that the
+    crosswalk gives, or ``unknown``. Codes are counted first, so only distinct ones are
+    looked up.
+    """
+    def codes(source: str, columns: list[str]) -> DataFrame:
+        rows = read_csv_source(lines, source, [*columns, *["nivgeo"] * (source == "menages")])
+        if source == "menages":
+            rows = rows.filter(F.col("nivgeo") == "COM")
+        value = {c: repair_code(c) if source == "candidats_municipales" else F.col(c) for c in columns}
+        return rows.select("source", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), v.alias("code")) for c, v in value.items()])))
+
+    geo = cube.parse_cube_records(records).filter(F.col("level").isin("COM", "ARM")).select("source", F.lit("geo").alias("column"), "code")
+    found = stack_levels([geo, *[codes(source, columns) for source, columns in CODE_COLUMNS.items()]])
+    found = found.filter(F.col("code").isNotNull()).groupBy("source", "column", "code").agg(F.count("*").alias("n_rows"))
+    found = found.join(communes.select("code").distinct(), "code", "left_anti")
+    remapped = remap_codes(found.withColumn("new_code", F.col("code")), code_changes, "new_code")
+    new_code = F.nullif(F.col("new_code"), F.col("code"))
+    status = F.when(new_code.isNull(), "unknown").otherwise("retired")
+    return remapped.select("source", "column", "code", status.alias("status"), new_code.alias("new_code"), "n_rows")
+
+
+def commune_code_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Which raw sources still use retired or unknown commune codes, and so need the crosswalk first."""
+    return build_commune_code_inventory(*[read(spark, base, t) for t in ("csv_lines", "cube_records", "communes", "code_changes")])
