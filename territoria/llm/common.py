@@ -14,6 +14,8 @@ from territoria.session import shared_dir
 
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 1000
+BROADCAST_ROWS = 50_000  # most keys that are sent whole to every executor
+MARKS = 1 << 25  # bits that tell which keys may be among more than that
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -112,16 +114,41 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def without(docs: DataFrame, dropped: DataFrame, on: list[str], broadcast_rows: int = 2_000_000) -> DataFrame:
+def with_mark(docs: DataFrame, members: DataFrame, on: dict[str, str], name: str) -> DataFrame:
+    """``docs`` with a boolean column ``name``: false only where no row of ``members`` has the same keys.
+
+    ``on`` maps key columns of ``docs`` to those of ``members``. Hashes of the members' keys set
+    bits in a bitmap of 4 MB, which is broadcast however many members there are. A
+    few other rows share their bits, so an exact join must follow; it moves only marked rows.
+    """
+    place = lambda keys: F.pmod(F.xxhash64(*keys), F.lit(MARKS)) + 1
+    member = place([F.col(c) for c in on.values()])
+    bits = members.groupBy(F.bitmap_bucket_number(member).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias("_bits"))
+    own = place([docs[c].cast(members.schema[m].dataType) for c, m in on.items()])
+    at = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    marked = docs.join(F.broadcast(bits), F.bitmap_bucket_number(own) == F.col("_bucket"), "left")
+    return marked.select(*[docs[c] for c in docs.columns], F.coalesce(is_set, F.lit(False)).alias(name))
+
+
+def without(docs: DataFrame, dropped: DataFrame, on: list[str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The rows of ``docs`` whose ``on`` columns (nulls are equal) are not in ``dropped``.
 
     ``dropped`` is stored and counted first. Up to ``broadcast_rows`` of its rows are
-    broadcast, so the documents stay where they are; more are joined by shuffling both.
+    broadcast, so the documents stay where they are. If there are more, only documents
+    that may be among them are shuffled.
     """
     dropped = store(dropped.select(*[F.col(c).alias(f"_drop_{c}") for c in on]))
+
+    def unlike(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+        same = F.lit(True)
+        for c in on:
+            same = same & rows[c].eqNullSafe(dropped[f"_drop_{c}"])
+        return rows.join(dropped, same, "left_anti")
+
     if dropped.count() <= broadcast_rows:
-        dropped = F.broadcast(dropped)
-    same = F.lit(True)
-    for c in on:
-        same = same & docs[c].eqNullSafe(dropped[f"_drop_{c}"])
-    return docs.join(dropped, same, "left_anti")
+        return unlike(docs, F.broadcast(dropped))
+    mark = free_name(docs, "_mark")
+    marked = with_mark(docs, dropped, {c: f"_drop_{c}" for c in on}, mark)
+    return marked.filter(~F.col(mark)).union(unlike(marked.filter(mark), dropped)).drop(mark)
