@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.common import free_name, map_texts, read, store, whole_text, without
+from territoria.llm.common import BROADCAST_ROWS, free_name, map_texts, read, store, whole_text, with_mark, without
 from territoria.llm.components import connected_components
 from territoria.llm.ngrams import ngram_sets
 
@@ -45,15 +45,15 @@ def lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def text_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and its distinct ``size``-word ``ngrams`` as hashes."""
+    """``id`` and ``key`` of each text and its distinct ``size``-word ``ngrams`` as hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for incoming in batches:
             for at in range(0, incoming.num_rows, ROWS):
                 part = incoming.slice(at, ROWS)
-                yield pa.RecordBatch.from_arrays([part.column(0), lists(ngram_sets(part.column(1).to_pylist(), size))], ["doc_id", "ngrams"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists(ngram_sets(part.column(2).to_pylist(), size))], ["id", "key", "ngrams"])
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), run, "doc_id long, ngrams array<long>")
+    return map_texts(docs.select("id", "key", "text"), run, "id long, key long, ngrams array<long>")
 
 
 def text_key() -> Column:
@@ -145,8 +145,8 @@ def candidate_rows(ngrams: DataFrame, percent: int) -> DataFrame:
 def link_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` within each group, from products of its blocks.
 
-    ``groups`` has ``doc_id``, ``n`` and ``group``; ``sets`` has ``doc_id`` and
-    ``ngrams``. A group too large for one block is cut into several and every pair
+    ``groups`` has ``doc_id``, ``n``, ``group`` and the ``id`` and ``key`` under which
+    ``sets`` has the row's ``ngrams``. A group too large for one block is cut into several and every pair
     of them is a task of its own; small groups share a task.
     """
     size = groups.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_ENTRIES)).cast("int").alias("blocks"), F.sum("n").alias("entries"))
@@ -155,7 +155,8 @@ def link_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, own).alias("low"), F.greatest(i, own).alias("high")))
     rows = groups.join(size, "group").withColumn("own", own).withColumn("pair", F.explode(pairs))
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(F.xxhash64("group", "pair"))
-    rows = rows.select("doc_id", "group", (F.col("own") != F.col("pair.low")).cast("int").alias("side"), task.alias("task")).join(sets, "doc_id")
+    rows = rows.select("doc_id", "group", (F.col("own") != F.col("pair.low")).cast("int").alias("side"), task.alias("task"), F.col("id").alias("_id"), F.col("key").alias("_key"))
+    rows = rows.join(sets, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))).select("doc_id", "group", "side", "task", "ngrams")
 
     def multiply(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["group", "doc_id"], kind="stable")
@@ -183,13 +184,16 @@ def find_components(docs: DataFrame, size: int, percent: int, broadcast_rows: in
     hubs = entries.groupBy("ngram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("rows")).filter("rows > 1")
     near = entries.join(hubs, "ngram").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "group"})
-    groups = store(rows.select("doc_id", "n").join(groups, "doc_id"))
-
-    # The ids are broadcast while they are few, which leaves the other texts where they are.
-    wanted = known.select("row", F.col("doc_id").alias("_id"), "key").join(groups.select(F.col("doc_id").alias("row")), "row", "left_semi")
-    wanted = F.broadcast(wanted) if groups.count() <= broadcast_rows else wanted
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"), text_key().alias("text_key"))
-    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("key"))).select(F.col("row").alias("doc_id"), "text")
+    names = known.select(F.col("row").alias("doc_id"), F.col("doc_id").alias("id"), "key")
+    groups = store(rows.select("doc_id", "n").join(groups, "doc_id").join(names, "doc_id"))
+
+    # Other texts are left out before their n-grams are taken again.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_key().alias("key"), whole_text().alias("text"))
+    if groups.count() <= broadcast_rows:
+        wanted = F.broadcast(groups.select(F.col("id").alias("_id"), F.col("key").alias("_key")))
+        texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
+    else:
+        texts = with_mark(texts, groups, {"id": "id", "key": "key"}, "wanted").filter("wanted")
     linked = connected_components(link_blocks(groups, text_sets(texts, size), percent))
 
     component = rows.select("signature", F.col("doc_id").alias("node")).join(linked, "node", "left").select("signature", F.coalesce("component", "node").alias("component"))
@@ -201,7 +205,7 @@ def find_components(docs: DataFrame, size: int, percent: int, broadcast_rows: in
     return placed.join(firsts, "component", "left").select("doc_id", "key", "n", F.when(F.col("n") > 0, F.coalesce("first", order)).alias("first"))
 
 
-def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000) -> DataFrame:
+def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row per document with the component of near copies it belongs to.
 
     ``docs`` needs ``doc_id`` and ``text``. Two documents link when their sets of
@@ -215,7 +219,7 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcas
     return found.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = 2_000_000) -> DataFrame:
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The documents with one text, that of the smallest ``doc_id``, for each component of near copies.
 
     Null and empty texts stay, as do repeats of a row that stays; different texts under one id are
