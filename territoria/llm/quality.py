@@ -96,14 +96,18 @@ def lasso_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: fl
     return w, b
 
 
-def best_cut(logit: np.ndarray, y: np.ndarray, positive: float = 0.5) -> float:
-    """Cut between two scores with the best mean recall; ``positive`` is the weight of class 1 in it."""
+def best_cut(logit: np.ndarray, y: np.ndarray, positive: float = 0.5, count: np.ndarray | None = None) -> float:
+    """Cut between two scores with the best mean recall; ``positive`` is the weight of class 1 in it.
+
+    ``count`` says how many texts each entry stands for, one if not given.
+    """
     order = np.argsort(logit, kind="stable")
-    s, below = logit[order], y[order]
+    count = np.ones(len(y)) if count is None else count[order]
+    s, below, others = logit[order], y[order] * count, (1 - y[order]) * count
     ends = np.flatnonzero(np.append(s[1:] > s[:-1], False))
     if not len(ends):
         return float(s[0]) - 1
-    recall = positive * (1 - np.cumsum(below)[ends] / max(below.sum(), 1)) + (1 - positive) * np.cumsum(1 - below)[ends] / max((1 - below).sum(), 1)
+    recall = positive * (1 - np.cumsum(below)[ends] / max(below.sum(), 1)) + (1 - positive) * np.cumsum(others)[ends] / max(others.sum(), 1)
     at = ends[recall.argmax()]
     return float(s[at] + s[at + 1]) / 2
 

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from territoria.llm.languages import identify_languages
 from territoria.llm.quality import score_quality
-from territoria.llm.toxicity import score_toxicity
+from territoria.llm.toxicity import TextFilters, labelled_texts, score_toxicity, shorten
 
 SCHEMA = "doc_id long, text string, lang string, score string, _stats string"
 PROSE = {
@@ -74,3 +75,21 @@ def test_languages_of_unseen_rows(spark):
     assert [found[i] for i in (9001, 9002, 9004)] == [("und", 0.0)] * 3
     assert found[9003][0] in PROSE
     assert {r["lang_pred"] for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
+
+
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = spark.range(8000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    known = labelled_texts(docs, labels, F.col("doc_id") % 4 != 2)
+    assert {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()} == {0: 2000, 1: 4000}
+
+
+def test_filters_respond_alike_to_texts_with_shortened_runs():
+    rng = np.random.default_rng(0)
+    words = np.vstack([np.zeros(3), rng.normal(size=(4, 3))])
+    filters = {w: rng.normal(size=(w, 3, 2)) for w in (1, 2, 3)}
+    model = TextFilters(np.arange(4), words, filters, {w: rng.normal(size=2) for w in filters}, np.ones(6), np.zeros(1), [])
+    for _ in range(100):
+        ends = np.cumsum(rng.integers(0, 12, 6))
+        rows = np.where(rng.random(ends[-1]) < 0.7, 0, rng.integers(1, 5, ends[-1]))
+        assert np.allclose(model.pool(rows, ends, model.tables())[0], model.pool(*shorten(rows, ends, 3), model.tables())[0])
