@@ -21,9 +21,10 @@ from territoria.functions.geo import EARTH_RADIUS_KM, haversine_km
 from territoria.operators.joins import broadcast_if_small
 
 # Cell sizes in degrees, finest first; 180 makes one block cover the globe.
-CELL_SIZES = (0.25, 2.0, 20.0, 180.0)
+CELL_SIZES = (0.0625, 0.5, 10.0, 180.0)
 # Distances are compared after rounding to this many decimals.
 DISTANCE_DIGITS = 6
+SITE_LIMIT = 200_000  # most places of sites that are broadcast
 
 
 def _cells(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
@@ -60,14 +61,15 @@ def nearest_sites(points: DataFrame, sites: DataFrame, cell_sizes: tuple[float,
     Returns ``id, code, distance_km``; distances are rounded to 6 decimals before
     comparing, and ties go to the least code. Points and sites without
     coordinates must be filtered out by the caller. The site table is a
-    reference (bounded by the number of communes) and is broadcast once its row
-    count is checked. Each distinct place is looked up once, however many points
+    reference (bounded by the number of communes) and is broadcast while its places
+    are few. Each distinct place is looked up once, however many points
     share it; an id with several places gets the nearest site of them all.
     """
     if cell_sizes[-1] < 180:
         raise ValueError("the last cell size must cover the globe (180 degrees)")
-    site_cols = sites.select(F.col("code").alias("_code"), F.col("lat").alias("_slat"), F.col("lon").alias("_slon"))
-    site_cols = broadcast_if_small(site_cols)
+    # of sites in one place only the least code can be chosen
+    site_cols = sites.groupBy(F.col("lat").alias("_slat"), F.col("lon").alias("_slon")).agg(F.min("code").alias("_code"))
+    site_cols = broadcast_if_small(site_cols, SITE_LIMIT)
     pending = points.select(F.struct("lat", "lon").alias("id"), "lat", "lon").distinct()
     settled = []
     for k, size in enumerate(cell_sizes):
@@ -79,12 +81,18 @@ def nearest_sites(points: DataFrame, sites: DataFrame, cell_sizes: tuple[float,
         keys = F.array_distinct(
             F.array(*[F.struct((pi + di).alias("ci"), F.pmod(pj + dj, F.lit(n_lon)).alias("cj")) for di in (-1, 0, 1) for dj in (-1, 0, 1)])
         )
-        probe = pending.withColumn("_r", _guarantee_km(F.col("lat"), F.col("lon"), size)).select("id", "lat", "lon", "_r", F.explode(keys).alias("_cell"))
-        cand = probe.join(grid, (F.col("_cell.ci") == F.col("_ci")) & (F.col("_cell.cj") == F.col("_cj")), "inner")
         dist = F.round(haversine_km("lat", "lon", "_slat", "_slon"), DISTANCE_DIGITS)
-        best = cand.groupBy("id").agg(F.min(F.struct(dist.alias("d"), F.col("_code").alias("code"))).alias("b"), F.max("_r").alias("_r"))
-        ok = best if last else best.filter(F.col("b.d") + F.lit(10.0 ** -DISTANCE_DIGITS) < F.col("_r"))
-        settled.append(ok.select("id", F.col("b.code").alias("code"), F.col("b.d").alias("distance_km")))
+
+        def candidates(rows: DataFrame) -> DataFrame:
+            probe = rows.withColumn("_cell", F.explode(keys))
+            return probe.join(grid, (F.col("_cell.ci") == F.col("_ci")) & (F.col("_cell.cj") == F.col("_cj")), "inner").withColumn("_d", dist)
+
+        # Only numbers are compared here, so tasks keep one row per place and sort no candidates.
+        best = candidates(pending).groupBy("id").agg(F.min("_d").alias("distance_km"))
+        best = best.select("id", "id.lat", "id.lon", "distance_km")
+        ok = best if last else best.filter(F.col("distance_km") + F.lit(10.0 ** -DISTANCE_DIGITS) < _guarantee_km(F.col("lat"), F.col("lon"), size))
+        chosen = candidates(ok).filter(F.col("_d") == F.col("distance_km"))
+        settled.append(chosen.groupBy("id", "distance_km").agg(F.min("_code").alias("code")).select("id", "code", "distance_km"))
         if last:
             break
         pending = pending.join(ok.select("id"), "id", "left_anti")

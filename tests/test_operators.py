@@ -163,3 +163,13 @@ def test_latest_services_year_counts_district_records(spark):
     )
     found = build_local_services(records, communes).collect()
     assert [(r.codgeo, r.year, r.a122) for r in found] == [("01001", 2023, 0.0)]
+
+
+def test_nearest_sites_among_many_in_one_place(spark):
+    """Sites of one place are compared once, so no task holds every pair of point and site."""
+    points = spark.range(300).selectExpr("id", "48.0 + id / 1000.0D as lat", "2.0D as lon")
+    sites = spark.range(2000).selectExpr("lpad(cast(2000 - id as string), 5, '0') as code", "48.0D + id % 2 as lat", "2.0D as lon")
+    found = nearest_sites(points, sites)
+    assert {(r.code, r.distance_km == 0) for r in found.filter("id = 0").collect()} == {("00002", True)}
+    assert {r.code for r in found.collect()} == {"00002"}
+    assert "min(struct(d," not in found._jdf.queryExecution().optimizedPlan().toString()
