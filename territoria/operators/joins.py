@@ -4,8 +4,7 @@ Reference tables (communes, departments, basins, lookups) are bounded by the siz
 of one country while feeds grow with every load. Joins are written as plain
 equi-joins: adaptive execution measures the real size of the shuffled reference
 side and turns the join into a broadcast when it is small, and splits skewed
-partitions of the big side otherwise. ``broadcast()`` is used explicitly only
-behind :func:`broadcast_if_small`, which checks the row count first.
+partitions of the big side otherwise.
 """
 
 from __future__ import annotations
@@ -14,15 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest row count a reference table may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the table's row count is proven under ``limit``."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def lookup(df: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str]) -> DataFrame:
     """Left join to a label table; unmatched rows stay with NULL labels.

@@ -173,3 +173,22 @@ def test_nearest_sites_among_many_in_one_place(spark):
     assert {(r.code, r.distance_km == 0) for r in found.filter("id = 0").collect()} == {("00002", True)}
     assert {r.code for r in found.collect()} == {"00002"}
     assert "min(struct(d," not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_nearest_sites_sends_no_site_to_every_task(spark):
+    """A task's memory must not hold all sites, so the search may not broadcast them."""
+    points = spark.range(20).selectExpr("id", "48.0 + id / 100.0D as lat", "2.0D as lon")
+    sites = spark.range(20).selectExpr("cast(id as string) as code", "48.0 + id / 100.0D as lat", "2.0D as lon")
+    found = nearest_sites(points, sites)
+    assert "broadcast" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert {r.id: r.code for r in found.collect()} == {i: str(i) for i in range(20)}
+
+
+def test_nearest_sites_outside_the_globe(spark):
+    """Made-up places beyond the poles, on the last meridian or that are no number still get a site."""
+    sites = spark.createDataFrame([("A", 10.0, 10.0), ("B", 10.0, -179.9)], "code string, lat double, lon double")
+    places = [(1, 95.0, 10.0), (2, -100.0, 10.0), (3, 10.0, 180.0), (4, float("nan"), 10.0), (5, 10.0, 370.0)]
+    found = nearest_sites(spark.createDataFrame(places, "id long, lat double, lon double"), sites)
+    got = {r.id: r.code for r in found.collect()}
+    assert set(got) == {1, 2, 3, 4, 5}
+    assert (got[3], got[5]) == ("B", "A")
