@@ -264,8 +264,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFra
     """
     known = labels.filter(learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.max("toxic") == 1).cast("int").alias("toxic"))
     texts = with_mark(docs.select("doc_id", "text"), known, {"doc_id": "doc_id"}, "known").filter("known")
+    ids = texts.select("doc_id", word_ids(whole_text()).alias("ids"))  # shorter than the texts, so these are shuffled
     fit = F.pmod(F.xxhash64(F.lit("fit"), F.col("doc_id").cast("string")), F.lit(5)) != 0
-    return store(texts.join(known, "doc_id").select("toxic", fit.alias("fit"), word_ids(whole_text()).alias("ids")))
+    return store(ids.join(known, "doc_id").select("toxic", fit.alias("fit"), "ids"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.3) -> DataFrame:

@@ -84,6 +84,16 @@ def test_toxicity_is_learnt_from_every_labelled_text(spark):
     assert {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()} == {0: 2000, 1: 4000}
 
 
+def test_labels_meet_word_ids_not_whole_texts(spark, monkeypatch):
+    """Only what training needs of a text is shuffled to its label."""
+    monkeypatch.setattr("territoria.llm.toxicity.store", lambda rows: rows)
+    docs = spark.range(9).selectExpr("id as doc_id", "concat('text ', id) as text").localCheckpoint()
+    known = labelled_texts(docs, spark.range(8).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic"), F.lit(True))
+    above, join, _ = known._jdf.queryExecution().optimizedPlan().toString().partition("Join Inner")
+    assert join and "text#" not in above
+    assert known.count() == 8
+
+
 def test_filters_respond_alike_to_texts_with_shortened_runs():
     rng = np.random.default_rng(0)
     words = np.vstack([np.zeros(3), rng.normal(size=(4, 3))])
