@@ -64,7 +64,8 @@ def orphan_seats(spark: SparkSession, base: str) -> DataFrame:
 
 def negative_cube_values(spark: SparkSession, base: str) -> DataFrame:
     """Current cube records (one per record key) whose value is below 0."""
-    cur = cube.current_records(cube.parse_cube_records(read(spark, base, "cube_records")))
+    records = read(spark, base, "cube_records")
+    cur = records if cube.is_merged(records) else cube.current_records(cube.parse_cube_records(records))
     return quality.check_non_negative(cur, "value").select("source", "geo", "time_period", "dims", "value")
 
 

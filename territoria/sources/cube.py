@@ -28,7 +28,7 @@ KEY = ["source", "geo", "time_period", "dims"]
 
 def dims_text(dimensions: Column, skip: tuple[str, ...] = ("GEO", "TIME_PERIOD")) -> Column:
     """Other dimensions as ``NAME=value`` sorted by name and joined by ``|``."""
-    entries = F.array_sort(F.filter(F.map_entries(dimensions), lambda e: ~e["key"].isin(list(skip))))
+    entries = F.sort_array(F.filter(F.map_entries(dimensions), lambda e: ~e["key"].isin(list(skip))))
     return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("")))), "|")
 
 
@@ -47,11 +47,12 @@ def parse_cube_records(records: DataFrame) -> DataFrame:
     only the fields read; large decimals, which that puts in scientific notation, are
     parsed again to keep their digits.
     """
-    p = F.from_json(F.col("data"), CUBE_SCHEMA)
-    text = p["measures"]["OBS_VALUE_NIVEAU"]["value"]
+    # a column of its own, since each field taken from the expression would parse the text again
+    parsed = records.select("id", "source", "created_at", "data", F.from_json("data", CUBE_SCHEMA).alias("record"))
+    text = F.col("record.measures.OBS_VALUE_NIVEAU.value")
     digits = F.try_variant_get(F.try_parse_json("data"), "$.measures.OBS_VALUE_NIVEAU.value", "string")
     text = F.when(text.rlike(r"^-?[\d.]+E\d+$"), digits).otherwise(text)
-    parsed = records.select("id", "source", "created_at", p["dimensions"].alias("dimensions"), text.alias("value_text"))
+    parsed = parsed.select("id", "source", "created_at", F.col("record.dimensions").alias("dimensions"), text.alias("value_text"))
     geo = F.col("dimensions")["GEO"]
     vintage, level, code = split_geo_id(geo)
     return parsed.select(
@@ -101,6 +102,11 @@ def revisions(parsed: DataFrame) -> DataFrame:
     )
 
 
+def is_merged(records: DataFrame) -> bool:
+    """Whether these are rows of a merged current table (see :func:`upsert_into`), not raw records."""
+    return "dims" in records.columns and "data" not in records.columns
+
+
 def current_cube(records: DataFrame, sources: list[str] | str | None = None) -> DataFrame:
     """Current parsed records, optionally of some sources (filter pushed to the scan)."""
     if sources is not None:
@@ -148,12 +154,16 @@ def _versions(fs_path: str, spark: SparkSession) -> list[int]:
     return sorted(out)
 
 
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the latest committed version of a merged current table, or None."""
+    versions = _versions(table_path, spark)
+    return os.path.join(table_path, f"version={versions[-1]:08d}") if versions else None
+
+
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The latest committed version of a merged current table, or None."""
-    versions = _versions(table_path, spark)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_path, f"version={versions[-1]:08d}"))
+    version = current_version(spark, table_path)
+    return spark.read.parquet(version) if version else None
 
 
 def upsert_into(spark: SparkSession, table_path: str, new_records: DataFrame) -> DataFrame:

@@ -148,3 +148,9 @@ def test_cube_values_keep_their_text(spark):
     data = [(i, "s", f'{{"dimensions": {{"GEO": "2025-COM-01001"}}, "measures": {{"OBS_VALUE_NIVEAU": {{"value": {v}}}}}}}') for i, v in enumerate(values)]
     records = spark.createDataFrame(data, "id long, source string, data string").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
     assert [(r.value_text, r.value) for r in parse_cube_records(records).orderBy("id").collect()] == list(values.values())
+
+
+def test_cube_text_is_parsed_once(spark):
+    records = spark.createDataFrame([], "id long, source string, data string, created_at timestamp_ntz").repartition(2)
+    plan = parse_cube_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
